@@ -90,15 +90,7 @@ def head_logits(corpus: DataFrame, heads: DataFrame,
         return spark.createDataFrame([], LOGITS_SCHEMA)
     weight_bytes = n_rows * width * 8
     if weight_bytes <= broadcast_limit:
-        packed = spark.sparkContext.broadcast(_pack_heads(heads.toPandas()))
-
-        def score_batches(batches):
-            weights, bias, layouts = packed.value
-            for pdf in batches:
-                if not pdf.empty:
-                    yield _score(_stack(pdf["embedding"]), weights, bias, layouts, pdf["image_id"].tolist())
-
-        return corpus.select("image_id", "embedding").mapInPandas(score_batches, LOGITS_SCHEMA)
+        return logits_with(corpus, _pack_heads(heads.toPandas()))
 
     # Too large to broadcast: cut the checkpoints into groups of bounded size and
     # send every corpus block to every group.
@@ -119,6 +111,25 @@ def head_logits(corpus: DataFrame, heads: DataFrame,
     return c.groupBy("_g", "_c").cogroup(h.groupBy("_g", "_c")).applyInPandas(score_block, LOGITS_SCHEMA)
 
 
+def logits_with(corpus: DataFrame, packed) -> DataFrame:
+    """Logits of corpus vectors under heads already packed on the driver.
+
+    ``packed`` is (weights, bias, layouts) as built from saved head rows or
+    from a model being trained; it is broadcast once to the executors.
+    """
+    spark = corpus.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(packed)
+
+    def score_batches(batches):
+        weights, bias, layouts = shared.value
+        for pdf in batches:
+            if not pdf.empty:
+                yield _score(_stack(pdf["embedding"]), weights, bias, layouts, pdf["image_id"].tolist())
+
+    return corpus.select("image_id", "embedding").mapInPandas(score_batches, LOGITS_SCHEMA)
+
+
 def predicted_label(logits: str = "logits") -> F.Column:
     """Position of the largest logit; the lowest label wins a tie."""
     return (F.array_position(F.col(logits), F.array_max(F.col(logits))) - 1).cast("int")

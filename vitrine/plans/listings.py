@@ -10,7 +10,9 @@ from vitrine.operators import labels as L
 from vitrine.operators import listings as C
 from vitrine.operators import sampling as S
 from vitrine.plans import _sql
-from vitrine.sources.tables import read_table
+from vitrine.session import scratch_path
+from vitrine.sources.csv import read_csv, write_csv
+from vitrine.sources.tables import LISTINGS, read_table
 
 SEED = 42
 
@@ -222,3 +224,16 @@ def assign_batches(spark: SparkSession, data_dir: str, epochs: int = 10, batch_s
     """Training rows reshuffled into batches of 32 for each of ten epochs."""
     return S.assign_batches(training(spark, data_dir), epochs, batch_size, seed).select(
         "epoch", "batch_idx", "Image", "labels")
+
+
+LISTINGS_CSV_ROUND_TRIP_SQL = "SELECT * FROM listings"
+
+
+def listings_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the raw listings as headed CSV and read them back unchanged.
+
+    ``out_dir`` defaults to a fresh folder under the session's shared root.
+    """
+    path = out_dir or scratch_path(spark, "listings-csv")
+    write_csv(raw_listings(spark, data_dir), path)
+    return read_csv(spark, path, LISTINGS)
