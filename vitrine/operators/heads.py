@@ -96,15 +96,15 @@ def head_logits(corpus: DataFrame, heads: DataFrame,
     # send every corpus block to every group.
     groups = math.ceil(weight_bytes / broadcast_limit)
     chunks = max(default_parallelism(spark), 1)
-    h = heads.withColumn("_g", F.pmod(F.xxhash64("run_id", "epoch"), F.lit(groups))) \
+    h = heads.withColumn("_g", F.pmod(F.xxhash64("run_id", "epoch"), F.lit(groups)).cast("int")) \
         .withColumn("_c", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
     c = corpus.select("image_id", "embedding") \
-        .withColumn("_c", F.pmod(F.xxhash64("image_id"), F.lit(chunks))) \
+        .withColumn("_c", F.pmod(F.xxhash64("image_id"), F.lit(chunks)).cast("int")) \
         .withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
     def score_block(vecs: pd.DataFrame, hs: pd.DataFrame) -> pd.DataFrame:
         if vecs.empty or hs.empty:
-            return pd.DataFrame({f.name: [] for f in LOGITS_SCHEMA.fields})
+            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in LOGITS_SCHEMA.fields})
         weights, bias, layouts = _pack_heads(hs)
         return _score(_stack(vecs["embedding"]), weights, bias, layouts, vecs["image_id"].tolist())
 

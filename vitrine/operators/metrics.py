@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.session import ship_package
 
@@ -30,7 +31,7 @@ def clean_events(events: DataFrame) -> DataFrame:
     return batches.join(top, ["run_id", "epoch", "attempt"], "left_semi")
 
 
-def _metric_aggs() -> list[F.Column]:
+def metric_aggregates() -> list[F.Column]:
     loss, rows, correct = F.col("loss"), F.col("batch_rows"), F.col("correct")
     return [
         F.count(F.lit(1)).alias("batches"),
@@ -49,7 +50,7 @@ def epoch_metrics(events: DataFrame) -> DataFrame:
     Aggregates per attempt first, then keeps each epoch's highest attempt on the
     small aggregated table, so the raw log is shuffled once.
     """
-    per_attempt = distinct_batches(events).groupBy("run_id", "epoch", "split", "attempt").agg(*_metric_aggs())
+    per_attempt = distinct_batches(events).groupBy("run_id", "epoch", "split", "attempt").agg(*metric_aggregates())
     top = F.max("attempt").over(Window.partitionBy("run_id", "epoch"))
     return (per_attempt.withColumn("_top", top)
             .filter(F.col("attempt") == F.col("_top"))
@@ -121,7 +122,7 @@ def scalar_log(running: DataFrame, metrics: DataFrame) -> DataFrame:
     return per_batch.unionByName(per_epoch)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fixed4(values: pd.Series) -> pd.Series:
     # Correctly rounded from the binary value, ties to even; NaN prints 'nan'.
     # Only non-null values reach it, so every NaN here is a real NaN.
