@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from vitrine.functions.random import seeded_uniform
 from vitrine.operators import kernels as K
 from vitrine.operators.codecs import ImageDecodeError, decode_image
-from vitrine.session import ship_package
+from vitrine.session import default_parallelism, ship_package, shuffle_partitions
 
 # File extensions the photo cleaner accepts (lower-cased).
 IMAGE_EXTENSIONS = ("png", "jpg", "jpeg", "bmp", "gif")
@@ -84,6 +84,7 @@ def map_photos(files: DataFrame, out_fields: list[T.StructField], transform: Cal
     schema = T.StructType([files.schema[c] for c in keep] + out_fields)
     names = [f.name for f in schema.fields]
     inputs = list(dict.fromkeys(keep + ["content"] + _extra_inputs(transform)))
+    files = spread_photos(files)
 
     def run(batches):
         for pdf in batches:
@@ -105,6 +106,19 @@ def map_photos(files: DataFrame, out_fields: list[T.StructField], transform: Cal
     return files.select(*inputs).mapInPandas(run, schema)
 
 
+def spread_photos(files: DataFrame, key: str = "path") -> DataFrame:
+    """Spread photo rows over the task slots when they sit in too few partitions.
+
+    Decoding is CPU-bound and a table of photo bytes can arrive as a handful
+    of large row groups; a hash of the path keeps the spread deterministic.
+    """
+    spark = files.sparkSession
+    slots = default_parallelism(spark)
+    if files.rdd.getNumPartitions() >= slots:
+        return files
+    return files.repartition(max(slots, shuffle_partitions(spark)), key)
+
+
 def _extra_inputs(transform: Callable) -> list[str]:
     return list(getattr(transform, "inputs", []))
 

@@ -4,6 +4,11 @@ A window with no partition key pulls every row into one task. Instead the rows
 are range-partitioned on the order keys (Spark samples the keys to balance the
 ranges), sorted within each range, and numbered locally; each range's offset is
 the number of rows in the ranges before it, a table with one row per partition.
+
+Spark draws a fresh sample, and so fresh range bounds, every time a range
+exchange is computed. The ranged rows are therefore checkpointed once to the
+shared folder, so the partition sizes and the local numbers come from the same
+partitions, also when a lost executor forces a recomputation.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.session import shuffle_partitions
+from vitrine.session import shared_root, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition row number in its low 33 bits
 
@@ -28,12 +33,14 @@ def with_ordinal(df: DataFrame, order_by: list[Column | str], name: str = "ordin
     spark = df.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    shared_root(spark)
     ranged = (
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     # One row per range partition: a bounded table, safe to number in one task
     # and to broadcast.
