@@ -15,10 +15,11 @@ from __future__ import annotations
 from typing import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from vitrine.functions.random import seeded_uniform
 from vitrine.operators import kernels as K
@@ -78,18 +79,21 @@ def map_photos(files: DataFrame, out_fields: list[T.StructField], transform: Cal
 
     ``transform`` returns a dict of ``out_fields`` values, or None to emit no
     row; ``keep`` columns are copied through. ``raster`` is None and ``error``
-    the decoding failure for files that do not decode.
+    the decoding failure for files that do not decode. Runs as ``mapInArrow``:
+    float tensors leave the worker as one flat buffer per batch, not as Python
+    lists.
     """
     ship_package(files.sparkSession)
     schema = T.StructType([files.schema[c] for c in keep] + out_fields)
     names = [f.name for f in schema.fields]
     inputs = list(dict.fromkeys(keep + ["content"] + _extra_inputs(transform)))
     files = spread_photos(files)
+    arrow_types = {f.name: to_arrow_type(f.dataType) for f in schema.fields}
 
     def run(batches):
-        for pdf in batches:
+        for batch in batches:
             cols: dict[str, list] = {n: [] for n in names}
-            for rec in pdf.to_dict("records"):
+            for rec in batch.to_pylist():
                 try:
                     raster, error = decode_image(rec["content"]), None
                 except ImageDecodeError as exc:
@@ -101,9 +105,20 @@ def map_photos(files: DataFrame, out_fields: list[T.StructField], transform: Cal
                     cols[c].append(rec[c])
                 for f in out_fields:
                     cols[f.name].append(result[f.name])
-            yield pd.DataFrame(cols, columns=names)
+            yield pa.RecordBatch.from_arrays([arrow_column(cols[n], arrow_types[n]) for n in names], names=names)
 
-    return files.select(*inputs).mapInPandas(run, schema)
+    return files.select(*inputs).mapInArrow(run, schema)
+
+
+def arrow_column(values: list, arrow_type: pa.DataType) -> pa.Array:
+    """An Arrow column from Python values; lists of NumPy arrays become one flat buffer."""
+    if pa.types.is_list(arrow_type) and values and all(isinstance(v, np.ndarray) for v in values):
+        item = arrow_type.value_type.to_pandas_dtype()
+        lengths = np.fromiter((v.size for v in values), dtype=np.int64, count=len(values))
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        flat = np.concatenate([v.reshape(-1).astype(item, copy=False) for v in values])
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=arrow_type.value_type))
+    return pa.array(values, type=arrow_type)
 
 
 def spread_photos(files: DataFrame, key: str = "path") -> DataFrame:
