@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from vitrine.operators import images as I
 from vitrine.plans import _sql
 from vitrine.plans.listings import training
+from vitrine.session import scratch_path
+from vitrine.sources import sinks
 from vitrine.sources.tables import read_table
 
 SEED = 42
@@ -65,9 +67,10 @@ def training_images_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.training_images_missing(training(spark, data_dir).select("Image", "labels"), files(spark, data_dir))
 
 
-def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every decodable photo as an 8-bit RGB raster."""
-    return I.decode_images(files(spark, data_dir))
+def decode_images_rgb(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every decodable photo as an 8-bit RGB raster, written to the decoded image table."""
+    path = f"{(out_dir or scratch_path(spark, 'decoded_images')).rstrip('/')}/decoded_images"
+    return sinks.replace_table(I.decode_images(files(spark, data_dir)), path)
 
 
 def unreadable_images(spark: SparkSession, data_dir: str) -> DataFrame:

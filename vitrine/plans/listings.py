@@ -11,6 +11,7 @@ from vitrine.operators import listings as C
 from vitrine.operators import sampling as S
 from vitrine.plans import _sql
 from vitrine.session import scratch_path
+from vitrine.sources import sinks
 from vitrine.sources.csv import read_csv, write_csv
 from vitrine.sources.tables import LISTINGS, read_table
 
@@ -44,9 +45,16 @@ TRAINING_ORDER = ["listing_row_idx", "image_row_idx"]
 CLEAN_LISTINGS_SQL = _sql.CLEAN_LISTINGS
 
 
-def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop incomplete rows and rows whose price is not a number; price becomes a double."""
-    return cleaned(spark, data_dir)
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return f"{(out_dir or scratch_path(spark, name)).rstrip('/')}/{name}"
+
+
+def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Drop incomplete rows and rows whose price is not a number; price becomes a double.
+
+    Writes the clean listings table under ``out_dir``, replacing the previous one.
+    """
+    return sinks.replace_table(cleaned(spark, data_dir), _out(spark, out_dir, "clean_listings"))
 
 
 REJECTED_LISTINGS_SQL = f"""
@@ -59,9 +67,10 @@ WHERE reason IS NOT NULL
 """
 
 
-def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows cleaning drops, with the first reason each fails."""
-    return C.rejected_listings(raw_listings(spark, data_dir))
+def rejected_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows cleaning drops, with the first reason each fails, written to a quarantine table."""
+    return sinks.replace_table(C.rejected_listings(raw_listings(spark, data_dir)),
+                               _out(spark, out_dir, "rejected_listings"))
 
 
 UPSERT_CLEAN_LISTINGS_SQL = f"""
@@ -71,25 +80,45 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_idx DESC) = 1
 """
 
 
-def upsert_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listing id: its clean row latest in the export."""
-    return C.latest_listings(cleaned(spark, data_dir))
+def upsert_clean_listings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the clean rows into the listing table keyed by id; the latest export row wins.
+
+    The table at ``table`` (default: a fresh one) gains a new snapshot; applying
+    the same rows again leaves its content unchanged.
+    """
+    root = table or _out(spark, None, "listing_table")
+    merged = C.upsert_listings(sinks.read_current(spark, root), cleaned(spark, data_dir))
+    return sinks.write_snapshot(merged, root).select(*C.CLEAN_COLUMNS)
 
 
 CATEGORY_DICTIONARY_SQL = _sql.DICTIONARY
 
 
-def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Root categories numbered from 0 in order of first appearance."""
-    return dictionary(spark, data_dir)
+def category_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Root categories numbered from 0 in order of first appearance, stored for decoding at inference."""
+    return sinks.replace_table(dictionary(spark, data_dir), _out(spark, out_dir, "category_dictionary"))
 
 
 LABEL_LISTINGS_SQL = f'SELECT "Image", labels FROM ({_sql.TRAINING_ROWS})'
 
 
-def label_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each photo of a clean listing with the listing's root-category label."""
-    return training(spark, data_dir).select("Image", "labels")
+TRAINING_SCHEMA = "Image string, labels int"
+
+
+def label_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each photo of a clean listing with the listing's root-category label.
+
+    Writes the training table as headed CSV, replacing the old one, with the
+    label dictionary beside it, and returns the table as written.
+    """
+    clean = cleaned(spark, data_dir)
+    dic = L.category_dictionary(clean)
+    rows = L.label_listings(clean, dic, read_table(spark, data_dir, "product_images"))
+    path = _out(spark, out_dir, "training_table")
+    sinks.write_training_csv(rows, dic, path)
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("Image", T.StringType()), T.StructField("labels", T.IntegerType())])
+    return read_csv(spark, f"{path}/training", schema)
 
 
 LABEL_LISTINGS_POSITIONAL_SQL = f"""
@@ -209,9 +238,10 @@ def sample_batch(spark: SparkSession, data_dir: str, size: int = 32, seed: int =
     return S.sample_rows(training(spark, data_dir), size, seed).select("Image", "labels")
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Training rows split 60/20/20 within each label."""
-    return S.stratified_split(training(spark, data_dir), "labels", seed).select("Image", "labels", "split")
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """Training rows split 60/20/20 within each label, written as one partition per split."""
+    split = S.stratified_split(training(spark, data_dir), "labels", seed).select("Image", "labels", "split")
+    return sinks.replace_table(split, _out(spark, out_dir, "splits"), ["split"]).select("Image", "labels", "split")
 
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

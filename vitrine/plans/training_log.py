@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import metrics as M
+from vitrine.session import scratch_path
+from vitrine.sources import sinks
 from vitrine.sources.tables import read_table
 
+METRIC_COLUMNS = ["run_id", "epoch", "split", "batches", "samples", "loss_batch_weighted",
+                  "loss_row_weighted", "accuracy"]
+
+
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return f"{(out_dir or scratch_path(spark, name)).rstrip('/')}/{name}"
+
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "train_events")
@@ -26,9 +35,15 @@ FROM ({CLEAN_EVENTS_SQL}) GROUP BY run_id, epoch, split
 """
 
 
-def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and accuracy per run, epoch and split from the cleaned training log."""
-    return M.epoch_metrics(events(spark, data_dir))
+def epoch_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Loss and accuracy per run, epoch and split from the cleaned training log.
+
+    The rows are appended to a metrics table partitioned by run_id under
+    ``out_dir``; the table is returned.
+    """
+    path = _out(spark, out_dir, "epoch_metrics")
+    sinks.append_table(M.epoch_metrics(events(spark, data_dir)), path, ["run_id"])
+    return spark.read.parquet(path).select(*METRIC_COLUMNS)
 
 
 RUNNING_LOSS_SQL = f"""
@@ -82,10 +97,12 @@ SELECT run_id, CASE split WHEN 'train' THEN 'train accuracy' ELSE 'validation ac
 """
 
 
-def scalar_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tagged scalar series of each run."""
+def scalar_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The tagged scalar series of each run, appended to a table partitioned by run_id."""
     log = events(spark, data_dir)
-    return M.scalar_log(M.running_loss(log), M.epoch_metrics(log))
+    path = _out(spark, out_dir, "scalar_log")
+    sinks.append_table(M.scalar_log(M.running_loss(log), M.epoch_metrics(log)), path, ["run_id"])
+    return spark.read.parquet(path).select("run_id", "tag", "step", "value")
 
 
 METRICS_TEXT_LINES_SQL = f"""
@@ -100,6 +117,10 @@ FROM w WHERE a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL AND d IS NOT NULL
 """
 
 
-def metrics_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-line-per-epoch text summary of each run."""
-    return M.metrics_text_lines(M.epoch_metrics(events(spark, data_dir)))
+def metrics_text_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The one-line-per-epoch text summary of each run, appended to a text file per run."""
+    lines = M.metrics_text_lines(M.epoch_metrics(events(spark, data_dir)))
+    path = _out(spark, out_dir, "metrics_text")
+    written = sinks.replace_table(lines, path + "_table")
+    sinks.append_text_per_run(written, path)
+    return written.select("run_id", "epoch", "line")

@@ -11,6 +11,7 @@ from vitrine.operators import search
 from vitrine.plans import _sql
 from vitrine.plans.listings import cleaned
 from vitrine.session import scratch_path
+from vitrine.sources import sinks
 from vitrine.sources.json_vectors import read_vector_json, write_vector_json
 from vitrine.sources.tables import read_table
 
@@ -100,17 +101,26 @@ def read_embedding_store(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_EMBEDDINGS_SQL = LATEST_SQL
 
 
-def latest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each image id's last entry in (shard, pos) order."""
-    return latest(spark, data_dir)
+def latest_embeddings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Each image id's last entry in (shard, pos) order, upserted into the embedding table.
+
+    The table at ``table`` (default: a fresh one) gains a new snapshot; entries
+    may be applied in any order or twice.
+    """
+    root = table or f"{scratch_path(spark, 'embedding_table')}/embedding_table"
+    merged = E.upsert_embeddings(sinks.read_current(spark, root), store(spark, data_dir))
+    return sinks.write_snapshot(merged, root).select("image_id", "shard", "pos", "embedding")
 
 
 VECTOR_CORPUS_SQL = f"SELECT image_id, width, status FROM ({STATUS_SQL})"
 
 
-def vector_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Width and status of each image's latest vector; the 'ok' rows form the corpus."""
-    return E.corpus_report(latest(spark, data_dir))
+def vector_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Width and status of each image's latest vector; the 'ok' rows are saved as the search corpus."""
+    newest = latest(spark, data_dir)
+    path = f"{(out_dir or scratch_path(spark, 'search_corpus')).rstrip('/')}/search_corpus"
+    sinks.replace_table(E.vector_corpus(newest), path)
+    return E.corpus_report(newest)
 
 
 EXPORT_EMBEDDINGS_JSON_SQL = CORPUS_SQL
