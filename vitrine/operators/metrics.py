@@ -51,30 +51,38 @@ def epoch_metrics(events: DataFrame) -> DataFrame:
     small aggregated table, so the raw log is shuffled once.
     """
     per_attempt = distinct_batches(events).groupBy("run_id", "epoch", "split", "attempt").agg(*metric_aggregates())
-    top = F.max("attempt").over(Window.partitionBy("run_id", "epoch"))
-    return (per_attempt.withColumn("_top", top)
-            .filter(F.col("attempt") == F.col("_top"))
+    return (_highest_attempt(per_attempt)
             .select("run_id", "epoch", "split", "batches", "samples", "loss_batch_weighted",
                     "loss_row_weighted", "accuracy"))
 
 
+def _highest_attempt(per_attempt: DataFrame) -> DataFrame:
+    """Rows of each (run_id, epoch)'s highest attempt, on an already aggregated table."""
+    top = F.max("attempt").over(Window.partitionBy("run_id", "epoch"))
+    return per_attempt.withColumn("_top", top).filter(F.col("attempt") == F.col("_top")).drop("_top")
+
+
 def running_loss(events: DataFrame, block: int = BLOCK) -> DataFrame:
     """Mean training loss of every complete block of ``block`` batches.
 
     Block j covers batch_idx block*j .. block*j + block - 1 and is kept only if
     all of them are present with a loss; step = (epoch - 1) * n + block*j +
-    block - 1, n being the epoch's number of training batches.
+    block - 1, n being the epoch's number of training batches. The log is
+    aggregated per attempt and block in one pass; choosing each epoch's
+    highest attempt then runs on the small block table.
     """
-    train = clean_events(events).filter(F.col("split") == "train")
-    sizes = train.groupBy("run_id", "epoch").agg(F.count_distinct("batch_idx").alias("_n"))
-    blocks = (train.withColumn("_j", F.floor(F.col("batch_idx") / block))
-              .groupBy("run_id", "epoch", "_j")
-              .agg(F.count_distinct(F.when(F.col("loss").isNotNull(), F.col("batch_idx"))).alias("_full"),
-                   F.avg("loss").alias("running_loss"))
-              .filter(F.col("_full") == block))
+    loss = F.col("loss")
+    blocks = (distinct_batches(events)
+              .withColumn("_j", F.when(F.col("split") == "train", F.floor(F.col("batch_idx") / block)))
+              .groupBy("run_id", "epoch", "attempt", "_j")
+              .agg(F.count_distinct("batch_idx").alias("_count"),
+                   F.count_distinct(F.when(loss.isNotNull(), F.col("batch_idx"))).alias("_full"),
+                   F.avg(loss).alias("running_loss")))
+    train = _highest_attempt(blocks).filter(F.col("_j").isNotNull())
+    n = F.sum("_count").over(Window.partitionBy("run_id", "epoch"))
     step = (F.col("epoch") - 1).cast("long") * F.col("_n") + F.col("_j") * block + (block - 1)
-    return blocks.join(sizes, ["run_id", "epoch"]).select(
-        "run_id", "epoch", step.cast("long").alias("step"), "running_loss")
+    return (train.withColumn("_n", n).filter(F.col("_full") == block)
+            .select("run_id", "epoch", step.cast("long").alias("step"), "running_loss"))
 
 
 def best_epoch_per_run(metrics: DataFrame) -> DataFrame:
@@ -95,9 +103,12 @@ def best_epoch_per_run(metrics: DataFrame) -> DataFrame:
 
 def diverged_runs(events: DataFrame) -> DataFrame:
     """Runs with a NaN loss: the first such epoch and the number of NaN batches."""
-    return (clean_events(events).filter(F.isnan("loss"))
+    per_attempt = (distinct_batches(events)
+                   .groupBy("run_id", "epoch", "attempt")
+                   .agg(F.count(F.when(F.isnan("loss"), 1)).alias("_nan")))
+    return (_highest_attempt(per_attempt).filter(F.col("_nan") > 0)
             .groupBy("run_id")
-            .agg(F.min("epoch").alias("first_epoch"), F.count(F.lit(1)).alias("nan_batches")))
+            .agg(F.min("epoch").alias("first_epoch"), F.sum("_nan").cast("long").alias("nan_batches")))
 
 
 EPOCH_TAGS = {
