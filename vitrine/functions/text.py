@@ -34,7 +34,8 @@ def _col(c: Column | str) -> Column:
 def is_missing(c: Column | str) -> Column:
     """True when the value is null or one of the missing-value tokens."""
     c = _col(c)
-    return c.isNull() | c.isin(*MISSING_TOKENS)
+    # Compare as text, so a numeric column is checked without casting the tokens.
+    return c.isNull() | c.cast("string").isin(*MISSING_TOKENS)
 
 
 def strip_whitespace(c: Column | str) -> Column:

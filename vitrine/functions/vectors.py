@@ -1,0 +1,33 @@
+"""Column functions on array vectors, for small inputs and checks.
+
+The heavy paths (nearest neighbours over a corpus, head scoring) run as
+blocked NumPy kernels; these expressions serve single rows and tests.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def squared_l2(a: Column | str, b: Column | str) -> Column:
+    """Sum of (a_i - b_i)^2 in double precision; NULL when the widths differ."""
+    a, b = _col(a), _col(b)
+    pairs = F.zip_with(a, b, lambda x, y: F.pow(x.cast("double") - y.cast("double"), 2))
+    total = F.aggregate(pairs, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+    return F.when(F.size(a) == F.size(b), total)
+
+
+def relu(v: Column | str) -> Column:
+    """Element-wise max(x, 0)."""
+    return F.transform(_col(v), lambda x: F.greatest(x, F.lit(0.0)))
+
+
+def vector_shape(v: Column | str, head: int = 5) -> Column:
+    """A model output's length and its first ``head`` values, for inspection."""
+    v = _col(v)
+    return F.struct(F.size(v).alias("length"), F.slice(v, 1, head).alias("first_values"))

@@ -16,7 +16,7 @@ from typing import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -60,6 +60,12 @@ def scan_image_files(files: DataFrame, extensions=IMAGE_EXTENSIONS) -> DataFrame
             .withColumn("image_id", F.regexp_extract(name, r"(?s)^(.*)\.[^.]*$", 1)))
 
 
+def image_path(folder: str, image_id: Column | str, extension: str = "jpg") -> F.Column:
+    """The photo file path for an image id: ``<folder>/<id>.<extension>``."""
+    ident = F.col(image_id) if isinstance(image_id, str) else image_id
+    return F.concat(F.lit(folder.rstrip("/") + "/"), ident, F.lit("." + extension))
+
+
 def read_photo_folder(spark, folder: str) -> DataFrame:
     """Read a folder of photo files with Spark's ``binaryFile`` source.
 

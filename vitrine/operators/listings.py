@@ -14,6 +14,28 @@ REQUIRED_COLUMNS = ("id", "product_name", "category", "product_description", "pr
 CLEAN_COLUMNS = ("row_idx", "id", "product_name", "category", "product_description", "price", "location")
 
 
+TEXT_COLUMNS = ("id", "product_name", "category", "product_description", "location")
+
+
+def drop_index_column(df: DataFrame, names: tuple[str, ...] = ("_c0", "Unnamed: 0")) -> DataFrame:
+    """Drop an exported index column (a blank first CSV header reads as ``_c0``) if present."""
+    return df.drop(*[c for c in names if c in df.columns])
+
+
+def cast_text_columns(df: DataFrame, columns: tuple[str, ...] = TEXT_COLUMNS) -> DataFrame:
+    """Cast whichever of the listing text columns exist to string."""
+    return df.withColumns({c: F.col(c).cast("string") for c in columns if c in df.columns})
+
+
+def drop_incomplete_rows(df: DataFrame, columns: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
+    """Drop rows with a missing value (NULL or a missing-value token) in any of ``columns``."""
+    present = [c for c in columns if c in df.columns]
+    keep = F.lit(True)
+    for c in present:
+        keep = keep & ~is_missing(c)
+    return df.filter(keep)
+
+
 def rejection_reason(price_value: Column) -> Column:
     """First reason a raw row fails cleaning, or NULL for a row that is kept."""
     checks = [F.when(is_missing(c), F.lit(f"missing_{c}")) for c in REQUIRED_COLUMNS]

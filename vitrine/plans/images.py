@@ -83,9 +83,14 @@ def letterbox_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.letterbox_geometry(files(spark, data_dir))
 
 
-def clean_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every photo as a 256-pixel RGB square letterboxed on black, under its file name."""
-    return I.clean_images(files(spark, data_dir))
+def clean_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every photo as a 256-pixel RGB square letterboxed on black, under its file name.
+
+    Written to the cleaned-image table ``(path, image_id, file_name, height,
+    width, data)`` under ``out_dir``, replacing the previous one.
+    """
+    path = f"{(out_dir or scratch_path(spark, 'cleaned_images')).rstrip('/')}/cleaned_images"
+    return sinks.replace_table(I.clean_images(files(spark, data_dir)), path)
 
 
 def resize_exact(spark: SparkSession, data_dir: str) -> DataFrame:
