@@ -382,3 +382,17 @@ def first_image_file(files: DataFrame) -> DataFrame:
     """The qualifying file whose name is smallest in UTF-8 byte order, ties by path."""
     return (scan_image_files(files).select("path", "file_name")
             .orderBy(F.col("file_name").cast("binary"), "path").limit(1))
+
+
+def duplicate_photo_files(files: DataFrame) -> DataFrame:
+    """Qualifying files whose bytes also occur in another qualifying file.
+
+    Returns ``(content_sha256, path, file_name, copies)``: one row per file
+    in a group of identical files, never a pair list. Group sizes are
+    counted with a map-side-combined aggregation, so one very common file
+    (a placeholder photo, say) does not gather its copies in one task.
+    """
+    hashed = scan_image_files(files).select(
+        F.sha2(F.col("content"), 256).alias("content_sha256"), "path", "file_name")
+    sizes = hashed.groupBy("content_sha256").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return hashed.join(sizes, "content_sha256").select("content_sha256", "path", "file_name", "copies")

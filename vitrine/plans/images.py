@@ -130,3 +130,16 @@ def preprocess_images_all_presets(spark: SparkSession, data_dir: str) -> DataFra
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out.select("path", "image_id", "preset", "shape", F.size("tensor").alias("values"))
+
+
+DUPLICATE_PHOTO_FILES_SQL = f"""
+WITH h AS (SELECT sha256(f.content) AS content_sha256, q.path, q.file_name
+           FROM ({QUALIFYING_SQL}) q JOIN image_files f USING (path))
+SELECT content_sha256, path, file_name, count(*) OVER (PARTITION BY content_sha256) AS copies
+FROM h QUALIFY copies > 1
+"""
+
+
+def duplicate_photo_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Photo files that are byte-for-byte copies of another file, which cleaning would repeat."""
+    return I.duplicate_photo_files(files(spark, data_dir))
