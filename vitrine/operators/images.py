@@ -31,6 +31,7 @@ IMAGE_EXTENSIONS = ("png", "jpg", "jpeg", "bmp", "gif")
 CLEAN_SIZE = 256
 CROP_SIZE = 224
 MAX_ROTATION = 10.0
+OUTPUT_ROWS = 64  # rows per Arrow batch leaving a photo pass; a tensor row can be ~800 KB
 
 RASTER_FIELDS = [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
                  T.StructField("data", T.BinaryType())]
@@ -96,6 +97,9 @@ def map_photos(files: DataFrame, out_fields: list[T.StructField], transform: Cal
     files = spread_photos(files)
     arrow_types = {f.name: to_arrow_type(f.dataType) for f in schema.fields}
 
+    def emit(cols):
+        return pa.RecordBatch.from_arrays([arrow_column(cols[n], arrow_types[n]) for n in names], names=names)
+
     def run(batches):
         for batch in batches:
             cols: dict[str, list] = {n: [] for n in names}
@@ -111,7 +115,11 @@ def map_photos(files: DataFrame, out_fields: list[T.StructField], transform: Cal
                     cols[c].append(rec[c])
                 for f in out_fields:
                     cols[f.name].append(result[f.name])
-            yield pa.RecordBatch.from_arrays([arrow_column(cols[n], arrow_types[n]) for n in names], names=names)
+                if len(cols[names[0]]) >= OUTPUT_ROWS:
+                    yield emit(cols)
+                    cols = {n: [] for n in names}
+            if cols[names[0]]:
+                yield emit(cols)
 
     return files.select(*inputs).mapInArrow(run, schema)
 

@@ -39,11 +39,11 @@ def epoch_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Loss and accuracy per run, epoch and split from the cleaned training log.
 
     The rows are appended to a metrics table partitioned by run_id under
-    ``out_dir``; the table is returned.
+    ``out_dir``.
     """
-    path = _out(spark, out_dir, "epoch_metrics")
-    sinks.append_table(M.epoch_metrics(events(spark, data_dir)), path, ["run_id"])
-    return spark.read.parquet(path).select(*METRIC_COLUMNS)
+    metrics = M.epoch_metrics(events(spark, data_dir))
+    sinks.append_table(metrics, _out(spark, out_dir, "epoch_metrics"), ["run_id"])
+    return metrics
 
 
 RUNNING_LOSS_SQL = f"""
@@ -100,9 +100,9 @@ SELECT run_id, CASE split WHEN 'train' THEN 'train accuracy' ELSE 'validation ac
 def scalar_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The tagged scalar series of each run, appended to a table partitioned by run_id."""
     log = events(spark, data_dir)
-    path = _out(spark, out_dir, "scalar_log")
-    sinks.append_table(M.scalar_log(M.running_loss(log), M.epoch_metrics(log)), path, ["run_id"])
-    return spark.read.parquet(path).select("run_id", "tag", "step", "value")
+    series = M.scalar_log(M.running_loss(log), M.epoch_metrics(log))
+    sinks.append_table(series, _out(spark, out_dir, "scalar_log"), ["run_id"])
+    return series
 
 
 METRICS_TEXT_LINES_SQL = f"""

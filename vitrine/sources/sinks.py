@@ -17,21 +17,30 @@ _SNAPSHOT = "v="
 _DONE = "_SUCCESS"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return the table as written."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _writer(df: DataFrame, mode: str, partition_by: list[str] | None, cluster: bool):
+    if partition_by and cluster:
+        # Small per-key tables (metrics per run): one file per key instead of
+        # one per key and task.
+        df = df.repartition(*partition_by)
+    writer = df.write.mode(mode)
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  cluster: bool = False) -> DataFrame:
+    """Overwrite the table at ``path`` with ``df`` and return the table as written.
+
+    ``cluster`` gathers each partition key's rows into one task before writing;
+    use it for small tables partitioned by a many-valued key.
+    """
+    _writer(df, "overwrite", partition_by, cluster).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the table at ``path``."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                 cluster: bool = False) -> None:
+    """Append ``df`` to the table at ``path`` (see ``replace_table`` for ``cluster``)."""
+    _writer(df, "append", partition_by, cluster).parquet(path)
 
 
 def append_text_per_run(lines: DataFrame, path: str, order: str = "epoch") -> None:
