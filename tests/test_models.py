@@ -94,3 +94,16 @@ def test_weight_layout_round_trip():
     b = np.array([1.0, 2.0, 3.0])
     w2, b2 = TR.unpack_weights(TR.pack_weights(w, b), 4, 3)
     assert np.array_equal(w, w2) and np.array_equal(b, b2)
+
+
+def test_resume_continues_stopped_runs(spark, workdir):
+    metrics = P.resume_training_after_stop(spark, data_dir("sf0.01"), out_dir=workdir).collect()
+    heads = read_table(spark, data_dir("sf0.01"), "head_checkpoints")
+    last = {r.run_id: r.epoch for r in heads.groupBy("run_id").max("epoch")
+            .withColumnRenamed("max(epoch)", "epoch").collect()}
+    stopped = {run: epoch for run, epoch in last.items() if epoch < 10}
+    assert stopped
+    for run, epoch in stopped.items():
+        assert sorted(m.epoch for m in metrics if m.run_id == run) == list(range(epoch + 1, 11))
+        saved = spark.read.parquet(f"{workdir}/{run}/checkpoints").select("epoch").distinct().collect()
+        assert sorted(r.epoch for r in saved) == list(range(1, 11))
