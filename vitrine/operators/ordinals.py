@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.session import shared_root, shuffle_partitions
+from vitrine.session import shared_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition row number in its low 33 bits
 
@@ -31,11 +31,13 @@ def with_ordinal(df: DataFrame, order_by: list[Column | str], name: str = "ordin
     a tie-breaker column that differs between rows.
     """
     spark = df.sparkSession
-    parts = num_partitions or shuffle_partitions(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     shared_root(spark)
+    # Without an explicit count, adaptive execution may merge adjacent ranges,
+    # which keeps partition order equal to key order.
+    by_range = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     ranged = (
-        df.repartitionByRange(parts, *keys)
+        by_range
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))

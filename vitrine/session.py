@@ -49,6 +49,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
     if not root and spark.sparkContext.master.startswith("local"):
         # A single-machine session has no shared storage to name; a fresh
         # folder of its own stands in, as in tests.
