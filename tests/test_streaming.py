@@ -47,7 +47,10 @@ def _replay_last_batch(checkpoint):
 def test_clean_listings_stream(spark, workdir):
     raw = read_table(spark, data_dir("sf0.01"), "listings")
     landing, out, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
-    start = lambda: J.clean_listings_stream(spark, landing, out, ckpt)
+
+    def start():
+        return J.clean_listings_stream(spark, landing, out, ckpt)
+
     _deliver_and_run(raw, "row_idx", landing, start)
     _replay_last_batch(ckpt)
     start().awaitTermination()
@@ -60,10 +63,16 @@ def test_search_stream_answers_each_request_once(spark, workdir):
     V.corpus(spark, d).write.parquet(corpus_path)
     corpus = spark.read.parquet(corpus_path)
     requests = read_table(spark, d, "search_requests").withColumn("_arrival", F.monotonically_increasing_id())
+    # A retry of the first request that names a corpus image, arriving after everything else.
+    first = requests.join(corpus.select(F.col("image_id").alias("query_image_id")), "query_image_id") \
+        .orderBy("_arrival").limit(1).select(*requests.columns)
+    retried = requests.unionByName(first.withColumn("_arrival", F.lit(1 << 62)))
     landing, out, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"
-    start = lambda: J.search_requests_stream(spark, landing, corpus, out, ckpt)
-    _deliver_and_run(requests.drop("_arrival").withColumn("_arrival", F.col("request_id")), "_arrival", landing,
-                     lambda: start())
+
+    def start():
+        return J.search_requests_stream(spark, landing, corpus, out, ckpt)
+
+    _deliver_and_run(retried, "_arrival", landing, start)
     _replay_last_batch(ckpt)
     start().awaitTermination()
     got = J.read_batches(spark, out)
@@ -82,7 +91,10 @@ def test_embedding_upserts_in_reverse_arrival(spark, workdir):
     store = read_table(spark, data_dir("sf0.01"), "embedding_store")
     reverse = store.withColumn("_arrival", -F.monotonically_increasing_id())
     landing, table, ckpt = f"{workdir}/in", f"{workdir}/table", f"{workdir}/ckpt"
-    start = lambda: J.upsert_embeddings_stream(spark, landing, table, ckpt)
+
+    def start():
+        return J.upsert_embeddings_stream(spark, landing, table, ckpt)
+
     _deliver_and_run(reverse.drop("_arrival").withColumn("_arrival", -F.col("pos")), "_arrival", landing, start)
     _replay_last_batch(ckpt)
     start().awaitTermination()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import embeddings as E
 from vitrine.operators import heads as H
-
 from vitrine.plans.vectors import CATALOG_SQL, CORPUS_SQL, catalog, corpus
 from vitrine.sources.tables import read_table
 
@@ -135,6 +134,3 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted category counts for each run's final head."""
     scores, _ = _final_scores(spark, data_dir)
     return H.confusion_matrix(scores)
-
-
-
