@@ -1,23 +1,13 @@
-"""Shared fixtures: one local Spark session and the sample table folders."""
+"""Shared fixtures: one local Spark session and a scratch folder per test."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from vitrine.session import build_session
 
-TABLES = ("listings", "product_images", "image_files", "embedding_store", "train_events",
-          "search_requests", "head_checkpoints")
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one sample scale (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,10 +25,3 @@ def spark():
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="vitrine-test-")
-
-
-def duck(scale: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(scale)}/{t}.parquet')")
-    return con

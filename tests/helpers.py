@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
-from conftest import data_dir, duck
+TABLES = ("listings", "product_images", "image_files", "embedding_store", "train_events",
+          "search_requests", "head_checkpoints")
+
+
+def data_dir(scale: str) -> str:
+    """Folder of one sample scale (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duck(scale: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(scale)}/{t}.parquet')")
+    return con
 
 
 def _value(v):

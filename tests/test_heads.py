@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql
 from vitrine.operators import heads as H
 from vitrine.plans import heads as P
 

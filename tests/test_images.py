@@ -8,8 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from conftest import data_dir
-from helpers import assert_matches_sql
+from tests.helpers import data_dir, assert_matches_sql
 from vitrine.operators import codecs
 from vitrine.operators import images as I
 from vitrine.operators import kernels as K

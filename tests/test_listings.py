@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import assert_matches_sql
+from tests.helpers import data_dir, assert_matches_sql
 from vitrine.functions.text import parse_price, root_category
 from vitrine.operators import labels as L
 from vitrine.operators import listings as C

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql
 from vitrine.operators import metrics as M
 from vitrine.plans import training_log as P
 from vitrine.sources.tables import TRAIN_EVENTS

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from conftest import data_dir
+from tests.helpers import data_dir
 from vitrine.operators import codecs
 from vitrine.operators import images as I
 from vitrine.operators import kernels as K

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
-from helpers import normalise
+from tests.helpers import data_dir, normalise
 from vitrine.plans import listings as PL
 from vitrine.plans import runs
 from vitrine.plans import training_log as PT

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tests.helpers import data_dir
 from vitrine.operators import sampling as S
 from vitrine.operators.ordinals import with_ordinal
 from vitrine.plans import listings as P

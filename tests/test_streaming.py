@@ -6,8 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import normalise
+from tests.helpers import data_dir, normalise
 from vitrine.operators import embeddings as E
 from vitrine.operators import listings as C
 from vitrine.operators import metrics as M

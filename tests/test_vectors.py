@@ -5,8 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import data_dir
-from helpers import assert_matches_sql
+from tests.helpers import data_dir, assert_matches_sql
 from vitrine.operators import embeddings as E
 from vitrine.operators import knn
 from vitrine.plans import vectors as V
