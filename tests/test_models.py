@@ -107,3 +107,17 @@ def test_resume_continues_stopped_runs(spark, workdir):
         assert sorted(m.epoch for m in metrics if m.run_id == run) == list(range(epoch + 1, 11))
         saved = spark.read.parquet(f"{workdir}/{run}/checkpoints").select("epoch").distinct().collect()
         assert sorted(r.epoch for r in saved) == list(range(1, 11))
+
+
+def test_onnx_model_wrapper():
+    import os
+
+    import onnxruntime
+
+    path = os.path.join(os.path.dirname(onnxruntime.__file__), "datasets", "sigmoid.onnx")
+    model = MD.OnnxModel(path)
+    batch = np.random.default_rng(2).normal(size=(3, 4, 5)).astype(np.float32)
+    out = model(batch)
+    assert out.shape == (3, 20)
+    assert np.allclose(out, (1 / (1 + np.exp(-batch))).reshape(3, 20), atol=1e-6)
+    assert model(batch).shape == (3, 20)
