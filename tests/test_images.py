@@ -309,3 +309,27 @@ def test_pixel_jobs_equal_direct_kernels(spark):
     for r in P.random_rotation(spark, d).collect():
         out = np.frombuffer(r.data, dtype=np.uint8).reshape(r.height, r.width, 3)
         assert np.array_equal(out, K.rotate(decoded[r.path], r.angle))
+
+
+def test_photo_folder_through_spark_image_source(spark, workdir):
+    rng = np.random.default_rng(21)
+    rasters = {"a": rng.integers(0, 256, (9, 6, 3), dtype=np.uint8),
+               "b": rng.integers(0, 256, (4, 11, 3), dtype=np.uint8)}
+    for name, img in rasters.items():
+        with open(f"{workdir}/{name}.PNG", "wb") as fh:
+            fh.write(codecs.encode_png(img))
+    grey = rng.integers(0, 256, (5, 5, 1), dtype=np.uint8)
+    with open(f"{workdir}/g.png", "wb") as fh:
+        fh.write(_png(grey, 0))
+    with open(f"{workdir}/broken.jpg", "wb") as fh:
+        fh.write(b"\xff\xd8\xff\xe0 made-up truncated jpeg")
+    with open(f"{workdir}/notes.txt", "w") as fh:
+        fh.write("not a photo")
+    got = {r.image_id: r for r in I.decode_photo_folder(spark, workdir).collect()}
+    assert set(got) == {"a", "b", "g", "broken"}
+    for name, img in rasters.items():
+        r = got[name]
+        assert np.array_equal(np.frombuffer(r.data, dtype=np.uint8).reshape(r.height, r.width, 3), img)
+    g = got["g"]
+    assert np.array_equal(np.frombuffer(g.data, dtype=np.uint8).reshape(5, 5, 3), np.repeat(grey, 3, axis=2))
+    assert got["broken"].error == "undecodable" and got["broken"].data is None

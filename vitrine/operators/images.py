@@ -404,3 +404,47 @@ def duplicate_photo_files(files: DataFrame) -> DataFrame:
         F.sha2(F.col("content"), 256).alias("content_sha256"), "path", "file_name")
     sizes = hashed.groupBy("content_sha256").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
     return hashed.join(sizes, "content_sha256").select("content_sha256", "path", "file_name", "copies")
+
+
+def _jvm_raster_to_rgb(batches):
+    for batch in batches:
+        cols = {"path": [], "image_id": [], "height": [], "width": [], "data": [], "error": []}
+        for rec in batch.to_pylist():
+            h, w, c = rec["height"], rec["width"], rec["nChannels"]
+            cols["path"].append(rec["path"])
+            cols["image_id"].append(rec["image_id"])
+            if h is None or h < 1 or w < 1 or c not in (1, 3, 4):
+                cols["height"].append(None)
+                cols["width"].append(None)
+                cols["data"].append(None)
+                cols["error"].append("undecodable")
+                continue
+            px = np.frombuffer(rec["data"], dtype=np.uint8).reshape(h, w, c)
+            rgb = np.repeat(px, 3, axis=2) if c == 1 else px[..., 2::-1]
+            cols["height"].append(h)
+            cols["width"].append(w)
+            cols["data"].append(np.ascontiguousarray(rgb).tobytes())
+            cols["error"].append(None)
+        yield pa.RecordBatch.from_pydict(cols, schema=_FOLDER_ARROW)
+
+
+_FOLDER_ARROW = pa.schema([("path", pa.string()), ("image_id", pa.string()), ("height", pa.int32()),
+                           ("width", pa.int32()), ("data", pa.binary()), ("error", pa.string())])
+FOLDER_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("image_id", T.StringType()),
+                              *RASTER_FIELDS, T.StructField("error", T.StringType())])
+
+
+def decode_photo_folder(spark, folder: str, extensions=IMAGE_EXTENSIONS) -> DataFrame:
+    """Decode a folder of photo files with Spark's ``image`` source.
+
+    The JVM decoder reads JPEG, PNG, BMP and GIF. Files qualify by name as in
+    ``scan_image_files``; the result is ``(path, image_id, height, width,
+    data, error)`` with RGB rasters, and ``error`` 'undecodable' (no raster)
+    for files the decoder rejects.
+    """
+    ship_package(spark)
+    images = (spark.read.format("image").option("dropInvalid", False).load(folder)
+              .select(F.col("image.origin").alias("path"), "image.height", "image.width",
+                      "image.nChannels", "image.data"))
+    named = scan_image_files(images).select("path", "image_id", "height", "width", "nChannels", "data")
+    return named.mapInArrow(_jvm_raster_to_rgb, FOLDER_SCHEMA)
