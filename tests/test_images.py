@@ -28,7 +28,7 @@ def test_matches_reference_sql(spark, job, sql, scale):
     assert_matches_sql(spark, job, sql, scale)
 
 
-# ---------------------------------------------------------------- a reference PNG writer for the tests
+# ---------------------------------------------------------------- a small PNG writer for the tests
 
 
 def _filter_rows(raw: np.ndarray, bpp: int, kind: int) -> bytes:

@@ -86,7 +86,7 @@ def test_first_rows_and_row_at(spark):
     assert S.row_at(df.limit(50), ["k"], 111).count() == 0
 
 
-def test_training_plan_splits_match_contract_sizes(spark):
+def test_training_plan_splits_have_exact_sizes(spark):
     split = P.stratified_split(spark, data_dir("sf0.01")).collect()
     total = Counter(r.labels for r in split)
     per = Counter((r.labels, r.split) for r in split)

@@ -72,9 +72,9 @@ def label_listings(clean: DataFrame, dictionary: DataFrame, images: DataFrame) -
 def label_listings_positional(clean: DataFrame, dictionary: DataFrame, images: DataFrame) -> DataFrame:
     """Pair the i-th clean listing with the i-th image row, both in row order.
 
-    This is the literal pairing of the original labelling script: listing and
-    image are otherwise unrelated. Extra listings get a NULL image and extra
-    image rows are lost. Returns ``(row_idx, Image, labels)``.
+    This is the row-by-row pairing of two exports that are assumed to line
+    up: listing and image are otherwise unrelated. Extra listings get a NULL
+    image and extra image rows are lost. Returns ``(row_idx, Image, labels)``.
     """
     listings = with_ordinal(
         labelled_listings(clean, dictionary).select(F.col("listing_row_idx").alias("row_idx"), "labels"),
