@@ -121,3 +121,11 @@ def test_onnx_model_wrapper():
     assert out.shape == (3, 20)
     assert np.allclose(out, (1 / (1 + np.exp(-batch))).reshape(3, 20), atol=1e-6)
     assert model(batch).shape == (3, 20)
+
+
+def test_gradient_descent_solver_learns(spark, workdir):
+    d = data_dir("sf0.01")
+    config = TR.HeadConfig(epochs=3, iterations_per_epoch=20, solver="gd", step_size=0.5)
+    metrics = P.train_category_classifier(spark, d, out_dir=workdir, config=config).orderBy("epoch").collect()
+    assert [m.epoch for m in metrics] == [1, 2, 3]
+    assert metrics[-1].train_loss <= metrics[0].train_loss

@@ -44,10 +44,14 @@ METRICS_SCHEMA = T.StructType([
 
 @dataclass
 class HeadConfig:
+    """Training settings: ``solver`` is 'l-bfgs' or 'gd' (gradient descent with ``step_size``)."""
+
     epochs: int = 10
     iterations_per_epoch: int = 10
     seed: int = 42
     block_size: int = 128
+    solver: str = "l-bfgs"
+    step_size: float = 0.03
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
@@ -120,7 +124,8 @@ def train_head(examples: DataFrame, classes: int, names: dict[int, str], out_dir
     history = []
     for epoch in range(first_epoch, config.epochs + 1):
         mlp = MultilayerPerceptronClassifier(layers=[width, classes], maxIter=config.iterations_per_epoch,
-                                             seed=config.seed, blockSize=config.block_size, solver="l-bfgs")
+                                             seed=config.seed, blockSize=config.block_size,
+                                             solver=config.solver, stepSize=config.step_size)
         if weights is not None:
             from pyspark.ml.linalg import Vectors
             mlp.setInitialWeights(Vectors.dense(weights))
