@@ -321,6 +321,7 @@ def test_photo_folder_through_spark_image_source(spark, workdir):
     grey = rng.integers(0, 256, (5, 5, 1), dtype=np.uint8)
     with open(f"{workdir}/g.png", "wb") as fh:
         fh.write(_png(grey, 0))
+    # A made-up damaged file and a text note, as a real photo folder may hold.
     with open(f"{workdir}/broken.jpg", "wb") as fh:
         fh.write(b"\xff\xd8\xff\xe0 made-up truncated jpeg")
     with open(f"{workdir}/notes.txt", "w") as fh:

@@ -57,6 +57,7 @@ def _raw(spark, rows):
 
 
 def test_rejection_reasons_follow_column_order(spark):
+    # Made-up export rows for the test.
     rows = [
         (1, "a", "n", "c", "d", "£1", "loc"),
         (2, None, "N/A", "c", "d", "£1", "loc"),       # two missing values: the first one wins
@@ -72,6 +73,7 @@ def test_rejection_reasons_follow_column_order(spark):
 
 
 def test_upsert_keeps_latest_row_in_any_batch_order(spark):
+    # Made-up export rows for the test: listing "a" is exported three times.
     rows = [(1, "a", "n", "c", "d", "£1", "x"), (5, "a", "n", "c", "d", "£2", "x"),
             (3, "b", "n", "c", "d", "£3", "x"), (9, "a", "n", "c", "d", "free", "x")]
     clean = C.clean_listings(_raw(spark, rows))

@@ -62,7 +62,7 @@ def test_search_stream_answers_each_request_once(spark, workdir):
     V.corpus(spark, d).write.parquet(corpus_path)
     corpus = spark.read.parquet(corpus_path)
     requests = read_table(spark, d, "search_requests").withColumn("_arrival", F.monotonically_increasing_id())
-    # A retry of the first request that names a corpus image, arriving after everything else.
+    # A made-up retry of the first request that names a corpus image, arriving after everything else.
     first = requests.join(corpus.select(F.col("image_id").alias("query_image_id")), "query_image_id") \
         .orderBy("_arrival").limit(1).select(*requests.columns)
     retried = requests.unionByName(first.withColumn("_arrival", F.lit(1 << 62)))
