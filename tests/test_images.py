@@ -334,3 +334,16 @@ def test_photo_folder_through_spark_image_source(spark, workdir):
     g = got["g"]
     assert np.array_equal(np.frombuffer(g.data, dtype=np.uint8).reshape(5, 5, 3), np.repeat(grey, 3, axis=2))
     assert got["broken"].error == "undecodable" and got["broken"].data is None
+
+
+def test_preprocess_tensor_bytes_match_kernels(spark):
+    d = data_dir("sf0.001")
+    decoded = {r.path: I.raster_of(r.asDict()) for r in P.decode_images_rgb(spark, d).collect()}
+    rows = P.preprocess_images(spark, d).collect()
+    assert rows
+    for r in rows:
+        want = K.to_tensor(K.resize(decoded[r.path], 256, 256, "bilinear"))
+        assert np.array_equal(I.tensor_of(r.asDict()), want)
+    as_floats = I.preprocess_images(P.files(spark, d), "query", as_bytes=False).limit(3).collect()
+    for r in as_floats:
+        assert len(r.tensor) == 3 * 224 * 224 and r.shape == [3, 224, 224]

@@ -348,26 +348,46 @@ def preset_raster(img: np.ndarray, preset: str, rec: dict) -> np.ndarray:
 PRESETS = ("train", "inference", "query")
 
 
-def _preset(preset):
+TENSOR_BYTES_FIELDS = [T.StructField("shape", T.ArrayType(T.IntegerType())),
+                       T.StructField("tensor", T.BinaryType())]
+
+
+def _preset(preset, as_bytes):
     @_needs("flipped", "angle")
     def run(img, rec, error):
         if img is None:
             return None
         if preset == "train" and min(K.letterbox_size(img.shape[1], img.shape[0], CLEAN_SIZE)[:2]) < 1:
             return None
-        return {"preset": preset, **_tensor(K.to_tensor(preset_raster(img, preset, rec)))}
+        tensor = K.to_tensor(preset_raster(img, preset, rec))
+        if as_bytes:
+            return {"preset": preset, "shape": [int(s) for s in tensor.shape],
+                    "tensor": tensor.astype("<f4").tobytes()}
+        return {"preset": preset, **_tensor(tensor)}
     return run
 
 
-def preprocess_images(files: DataFrame, preset: str = "inference", seed: int = 42) -> DataFrame:
-    """Qualifying photos as model-ready tensors ``(path, image_id, preset, shape, tensor)``."""
+def tensor_of(rec: dict) -> np.ndarray:
+    """The float32 array of a ``preprocess_images`` row (tensor bytes and shape)."""
+    return np.frombuffer(rec["tensor"], dtype="<f4").reshape(rec["shape"])
+
+
+def preprocess_images(files: DataFrame, preset: str = "inference", seed: int = 42,
+                      as_bytes: bool = True) -> DataFrame:
+    """Qualifying photos as model-ready tensors ``(path, image_id, preset, shape, tensor)``.
+
+    By default ``tensor`` holds the float32 values as little-endian bytes in
+    channel, row, column order (see ``tensor_of``): a quarter of the size of
+    an array of floats once collected into Python. ``as_bytes=False`` returns
+    ``array<float>``.
+    """
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; choose one of {PRESETS}")
     chosen = (scan_image_files(files)
               .withColumn("flipped", flip_flag(seed))
               .withColumn("angle", rotation_angle(seed)))
-    fields = [T.StructField("preset", T.StringType())] + TENSOR_FIELDS
-    return map_photos(chosen, fields, _preset(preset), ["path", "image_id"])
+    fields = [T.StructField("preset", T.StringType())] + (TENSOR_BYTES_FIELDS if as_bytes else TENSOR_FIELDS)
+    return map_photos(chosen, fields, _preset(preset, as_bytes), ["path", "image_id"])
 
 
 # ---------------------------------------------------------------- training-loader checks

@@ -129,7 +129,7 @@ def preprocess_images_all_presets(spark: SparkSession, data_dir: str) -> DataFra
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return out.select("path", "image_id", "preset", "shape", F.size("tensor").alias("values"))
+    return out.select("path", "image_id", "preset", "shape", (F.length("tensor") / 4).cast("int").alias("values"))
 
 
 DUPLICATE_PHOTO_FILES_SQL = f"""
