@@ -133,3 +133,10 @@ def test_search_plan_has_no_cross_join(spark):
     plan = V.similar_images_for_requests(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "FlatMapCoGroupsInPandas" in plan
+
+
+def test_approx_knn_on_tiny_corpus(spark):
+    corpus = spark.createDataFrame([("a", [0.0, 0.0]), ("b", [3.0, 4.0])], "image_id string, embedding array<float>")
+    queries = spark.createDataFrame([(1, [0.0, 1.0])], "query_id int, embedding array<float>")
+    got = [(r.rank, r.image_id, r.distance) for r in knn.approx_knn(queries, corpus, 5, "query_id").orderBy("rank").collect()]
+    assert got == [(1, "a", 1.0), (2, "b", 18.0)]
