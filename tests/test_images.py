@@ -347,3 +347,14 @@ def test_preprocess_tensor_bytes_match_kernels(spark):
     as_floats = I.preprocess_images(P.files(spark, d), "query", as_bytes=False).limit(3).collect()
     for r in as_floats:
         assert len(r.tensor) == 3 * 224 * 224 and r.shape == [3, 224, 224]
+
+
+def test_cleaned_photo_files_decode_to_cleaned_images(spark):
+    d = data_dir("sf0.001")
+    cleaned = {r.path: np.frombuffer(r.data, dtype=np.uint8).reshape(256, 256, 3)
+               for r in P.clean_images(spark, d).collect()}
+    files = P.cleaned_photo_files(spark, d).collect()
+    assert {r.path for r in files} == set(cleaned)
+    for r in files:
+        assert r.file_name == r.path.rsplit("/", 1)[-1]
+        assert np.array_equal(codecs.decode_image(r.png), cleaned[r.path])

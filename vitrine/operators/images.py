@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from vitrine.functions.random import seeded_uniform
 from vitrine.operators import kernels as K
-from vitrine.operators.codecs import ImageDecodeError, decode_image
+from vitrine.operators.codecs import ImageDecodeError, decode_image, encode_png
 from vitrine.session import default_parallelism, ship_package, shuffle_partitions
 
 # File extensions the photo cleaner accepts (lower-cased).
@@ -249,6 +249,28 @@ def clean_images(files: DataFrame, size: int = CLEAN_SIZE) -> DataFrame:
     return map_photos(scan_image_files(files), RASTER_FIELDS, _clean(size), ["path", "image_id", "file_name"])
 
 
+def _clean_png(size):
+    clean = _clean(size)
+
+    def run(img, rec, error):
+        raster = clean(img, rec, error)
+        if raster is None:
+            return None
+        pixels = np.frombuffer(raster["data"], dtype=np.uint8).reshape(size, size, 3)
+        return {"png": encode_png(pixels)}
+    return run
+
+
+def cleaned_photo_files(files: DataFrame, size: int = CLEAN_SIZE) -> DataFrame:
+    """The cleaned squares as PNG file bytes under their original names: ``(path, file_name, png)``.
+
+    The bytes are PNG whatever the name's extension, ready to be written out as
+    image files; decoding reads the format from the bytes.
+    """
+    return map_photos(scan_image_files(files), [T.StructField("png", T.BinaryType())], _clean_png(size),
+                      ["path", "file_name"])
+
+
 def _resize_exact(size):
     def run(img, rec, error):
         return None if img is None else _raster(K.resize(img, size, size, "bilinear"))

@@ -143,3 +143,8 @@ FROM h QUALIFY copies > 1
 def duplicate_photo_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Photo files that are byte-for-byte copies of another file, which cleaning would repeat."""
     return I.duplicate_photo_files(files(spark, data_dir))
+
+
+def cleaned_photo_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned 256-pixel square as PNG file bytes under its original file name."""
+    return I.cleaned_photo_files(files(spark, data_dir))
