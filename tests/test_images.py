@@ -358,3 +358,70 @@ def test_cleaned_photo_files_decode_to_cleaned_images(spark):
     for r in files:
         assert r.file_name == r.path.rsplit("/", 1)[-1]
         assert np.array_equal(codecs.decode_image(r.png), cleaned[r.path])
+
+
+def _png_raw(width, height, depth, colour, scanlines: bytes, interlace=0, palette=None) -> bytes:
+    def chunk(tag, body):
+        return struct.pack(">I", len(body)) + tag + body + struct.pack(">I", zlib.crc32(tag + body))
+
+    body = chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlace))
+    if palette is not None:
+        body += chunk(b"PLTE", palette.astype(np.uint8).tobytes())
+    return codecs.PNG_SIGNATURE + body + chunk(b"IDAT", zlib.compress(scanlines)) + chunk(b"IEND", b"")
+
+
+def test_png_adam7_interlace():
+    rng = np.random.default_rng(31)
+    rgb = rng.integers(0, 256, (13, 10, 3), dtype=np.uint8)
+    lines = bytearray()
+    for x0, y0, dx, dy in codecs.ADAM7:
+        sub = rgb[y0::dy, x0::dx]
+        if sub.size == 0:
+            continue
+        for row in sub:
+            lines += b"\x00" + row.tobytes()
+    png = _png_raw(10, 13, 8, 2, bytes(lines), interlace=1)
+    assert np.array_equal(codecs.decode_image(png), rgb)
+
+
+def test_png_sixteen_bit_and_sub_byte_grey():
+    rng = np.random.default_rng(32)
+    wide = rng.integers(0, 65536, (3, 4, 3), dtype=np.uint16)
+    lines = b"".join(b"\x00" + row.astype(">u2").tobytes() for row in wide)
+    assert np.array_equal(codecs.decode_image(_png_raw(4, 3, 16, 2, lines)), (wide >> 8).astype(np.uint8))
+    for depth in (1, 2, 4):
+        levels = rng.integers(0, 1 << depth, (5, 9), dtype=np.uint8)
+        per_byte = 8 // depth
+        rows = []
+        for row in levels:
+            padded = np.concatenate([row, np.zeros((-len(row)) % per_byte, dtype=np.uint8)]).reshape(-1, per_byte)
+            packed = np.zeros(len(padded), dtype=np.uint8)
+            for i in range(per_byte):
+                packed |= padded[:, i] << (8 - depth * (i + 1))
+            rows.append(b"\x00" + packed.tobytes())
+        got = codecs.decode_image(_png_raw(9, 5, depth, 0, b"".join(rows)))
+        want = (levels.astype(np.int64) * (255 // ((1 << depth) - 1))).astype(np.uint8)
+        assert np.array_equal(got, np.repeat(want[..., None], 3, axis=2)), depth
+
+
+def _bmp_indexed(idx: np.ndarray, palette: np.ndarray) -> bytes:
+    h, w = idx.shape
+    stride = (w + 3) // 4 * 4
+    pixels = b"".join(r.tobytes() + b"\0" * (stride - w) for r in idx[::-1])
+    table = np.concatenate([palette[:, ::-1], np.zeros((len(palette), 1), dtype=np.uint8)], axis=1).tobytes()
+    offset = 54 + len(table)
+    header = struct.pack("<2sIHHI", b"BM", offset + len(pixels), 0, 0, offset)
+    info = struct.pack("<IiiHHIIiiII", 40, w, h, 1, 8, 0, len(pixels), 0, 0, len(palette), 0)
+    return header + info + table + pixels
+
+
+def test_bmp_indexed_and_32_bit():
+    rng = np.random.default_rng(33)
+    palette = rng.integers(0, 256, (16, 3), dtype=np.uint8)
+    idx = rng.integers(0, 16, (6, 7), dtype=np.uint8)
+    assert np.array_equal(codecs.decode_image(_bmp_indexed(idx, palette)), palette[idx])
+    bgra = rng.integers(0, 256, (3, 5, 4), dtype=np.uint8)
+    pixels = bgra[::-1].tobytes()
+    header = struct.pack("<2sIHHI", b"BM", 54 + len(pixels), 0, 0, 54)
+    info = struct.pack("<IiiHHIIiiII", 40, 5, 3, 1, 32, 0, len(pixels), 0, 0, 0, 0)
+    assert np.array_equal(codecs.decode_image(header + info + pixels), bgra[..., 2::-1])
