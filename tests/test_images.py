@@ -425,3 +425,13 @@ def test_bmp_indexed_and_32_bit():
     header = struct.pack("<2sIHHI", b"BM", 54 + len(pixels), 0, 0, 54)
     info = struct.pack("<IiiHHIIiiII", 40, 5, 3, 1, 32, 0, len(pixels), 0, 0, 0, 0)
     assert np.array_equal(codecs.decode_image(header + info + pixels), bgra[..., 2::-1])
+
+
+@pytest.mark.parametrize("method", ["lanczos", "bilinear"])
+@pytest.mark.parametrize("sizes", [(10, 256), (400, 256), (1, 256), (256, 1), (7, 7)])
+def test_resample_weights_sum_to_one(method, sizes):
+    w = K.resample_matrix(sizes[0], sizes[1], method)
+    assert w.shape == (sizes[1], sizes[0])
+    assert np.allclose(w.sum(axis=1), 1.0)
+    window = K.resample_matrix(sizes[0], sizes[1], method, first=sizes[1] // 2, count=1)
+    assert np.allclose(window, w[sizes[1] // 2:sizes[1] // 2 + 1])

@@ -44,3 +44,11 @@ def test_train_and_evaluate_run(spark, workdir):
     evaluation = spark.read.parquet(out["evaluation"]).collect()
     assert sorted(r.epoch for r in evaluation) == [1, 2]
     assert all(r.samples > 0 and 0 <= r.accuracy <= 1 for r in evaluation)
+
+
+def test_command_line_run(spark, workdir):
+    from vitrine.__main__ import main
+
+    written = main(["prepare-photos", "--data", data_dir("sf0.001"), "--out", f"{workdir}/cli"])
+    assert set(written) == {"cleaned_images", "unreadable_images"}
+    assert spark.read.parquet(written["cleaned_images"]).count() > 0
