@@ -21,6 +21,7 @@ RUNS = {
 
 
 def main(argv: list[str] | None = None) -> dict[str, str]:
+    """Parse the command line, run the chosen stage and return the folders it wrote."""
     parser = argparse.ArgumentParser(prog="vitrine", description=__doc__.splitlines()[0])
     parser.add_argument("run", choices=sorted(RUNS) + ["answer-requests", "train-and-evaluate"])
     parser.add_argument("--data", required=True, help="folder holding <table>.parquet files")

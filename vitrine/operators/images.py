@@ -43,6 +43,7 @@ TENSOR_FIELDS = [T.StructField("shape", T.ArrayType(T.IntegerType())),
 
 
 def file_name(path: str = "path") -> F.Column:
+    """The part of a path after its last '/'."""
     return F.substring_index(F.col(path), "/", -1)
 
 

@@ -32,6 +32,7 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 
 def metric_aggregates() -> list[F.Column]:
+    """Batches, samples, both losses and accuracy of a group of logged batches."""
     loss, rows, correct = F.col("loss"), F.col("batch_rows"), F.col("correct")
     return [
         F.count(F.lit(1)).alias("batches"),

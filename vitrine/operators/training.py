@@ -66,6 +66,7 @@ def pack_weights(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
 
 
 def unpack_weights(flat: np.ndarray, width: int, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """MLlib's flat layout back to W (classes x width) and b."""
     return flat[: width * classes].reshape(width, classes).T, flat[width * classes:]
 
 

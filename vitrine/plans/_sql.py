@@ -16,14 +16,17 @@ MISSING_LIST = ", ".join(_quote(t) for t in MISSING_TOKENS)
 
 
 def missing(col: str) -> str:
+    """SQL test for a missing listing value."""
     return f"({col} IS NULL OR {col} IN ({MISSING_LIST}))"
 
 
 def strip(expr: str) -> str:
+    """SQL that strips Unicode white space from both ends."""
     return f"regexp_replace({expr}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
 
 
 def root(expr: str) -> str:
+    """SQL for the root category of a category path."""
     return strip(f"split_part({expr}, '/', 1)")
 
 

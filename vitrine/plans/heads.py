@@ -11,6 +11,7 @@ from vitrine.sources.tables import read_table
 
 
 def checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved classifier heads."""
     return read_table(spark, data_dir, "head_checkpoints")
 
 

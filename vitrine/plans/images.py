@@ -17,6 +17,7 @@ SEED = 42
 
 
 def files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The photo folder table."""
     return read_table(spark, data_dir, "image_files")
 
 

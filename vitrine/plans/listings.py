@@ -21,14 +21,17 @@ SEED = 42
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw listing export."""
     return read_table(spark, data_dir, "listings")
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listing rows, computed from the raw export."""
     return C.clean_listings(raw_listings(spark, data_dir))
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category dictionary of the clean listings."""
     return L.category_dictionary(cleaned(spark, data_dir))
 
 

@@ -18,6 +18,7 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-batch training log."""
     return read_table(spark, data_dir, "train_events")
 
 

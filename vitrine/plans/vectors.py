@@ -21,10 +21,12 @@ NEIGHBOURS = 5
 
 
 def store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embedding-store entries with bare image ids."""
     return E.read_store(read_table(spark, data_dir, "embedding_store"))
 
 
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each image id's latest store entry."""
     return E.latest_embeddings(store(spark, data_dir))
 
 
@@ -34,6 +36,7 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus images with their listing details."""
     return E.catalog_corpus(corpus(spark, data_dir), read_table(spark, data_dir, "product_images"),
                             cleaned(spark, data_dir))
 
