@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import words
+from vitrine.llm.words import named, words
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -40,18 +40,18 @@ def _without(text: Column, characters: str) -> Column:
     return reduce(lambda t, c: F.replace(t, F.lit(c)), characters, text)
 
 
-def _repeated_words(phrases: Column) -> Column:
-    """Words covered by phrases that occur twice or more.
+def _repeated_words(w: Column) -> Column:
+    """Words covered by three-word phrases that occur twice or more in the words ``w``."""
+    phrases = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(
+        F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("at"))))
 
-    ``phrases`` holds (hash, position) of every three-word window, sorted, so
-    repeats are neighbours.
-    """
-    same = lambda i, j: F.coalesce(F.get(phrases, i)["h"] == F.get(phrases, j)["h"], F.lit(False))
-    at = F.sort_array(F.transform(F.filter(phrases, lambda _, i: same(i, i - 1) | same(i, i + 1)), lambda p: p["at"]))
-    # Positions ascend: each window adds the words that the one before it did not cover.
-    covered = F.aggregate(at, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")), lambda seen, p: F.struct(
-        p.alias("last"), (seen["n"] + F.least(F.lit(3), p - seen["last"])).alias("n")))
-    return covered["n"].cast("long")
+    def covered(p):  # sorted by hash, so repeats are neighbours
+        same = lambda i, j: F.coalesce(F.get(p, i)["h"] == F.get(p, j)["h"], F.lit(False))
+        at = F.sort_array(F.transform(F.filter(p, lambda _, i: same(i, i - 1) | same(i, i + 1)), lambda x: x["at"]))
+        # Positions ascend: each phrase adds the words that the one before it did not cover.
+        return F.aggregate(at, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")), lambda seen, i: F.struct(
+            i.alias("last"), (seen["n"] + F.least(F.lit(3), i - seen["last"])).alias("n")))["n"]
+    return F.when(F.size(w) >= 3, named(phrases, covered)).otherwise(0).cast("long")
 
 
 def failing_rule(line: Column) -> Column:
@@ -68,57 +68,59 @@ def failing_rule(line: Column) -> Column:
             .when(~line.rlike(r"[.!?,]\s"), F.lit("punctuation")))
 
 
-def judge_lines(docs: DataFrame, text: str = "text", out: str = "quality", min_words: int = MIN_WORDS,
-                max_repeated_percent: int = MAX_REPEATED_PERCENT, max_lost: float = MAX_LOST) -> DataFrame:
-    """Every row of ``docs`` with a struct column ``out``; no shuffle, no Python.
+def line_quality(text: Column, min_words: int = MIN_WORDS, max_repeated_percent: int = MAX_REPEATED_PERCENT,
+                 max_lost: float = MAX_LOST) -> Column:
+    """What the rules make of ``text``, as a struct.
 
     Fields: ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_dup_lines`` (non-blank lines equal to an earlier one),
     ``n_repeat_words``, ``base_failed``, ``kept``, ``clean_text`` (the text
     without failing lines), ``n_removed_lines`` and ``lost`` (share of the
-    text's non-blank characters in removed lines).
+    words' characters in removed lines).
 
     Null, empty and blank texts have no words, so they fail. A null text has a
-    null ``clean_text``. Repeated rows are judged each for itself. Other
-    columns pass through untouched; one named ``out`` is replaced.
+    null ``clean_text``.
     """
-    t = F.col(text)
-    # Plain columns, not fields of one struct: the optimizer would copy a field's
-    # expression into every place that reads it.
-    w, lines, full, phrases, clean, gone, repeated = (F.col(f"_quality_{c}") for c in (
-        "words", "lines", "full", "phrases", "clean", "gone", "repeated"))
     solid = lambda s: F.coalesce(F.length(_without(s, " \t\n\x0b\x0c\r")), F.lit(0)).cast("long")
-    windows = F.when(F.size(w) >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(
-        F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("at")))))
-    read = docs.withColumns({
-        "_quality_words": words(t),
-        "_quality_lines": F.transform(F.split(t, "\n"), lambda line: F.struct(
-            line.alias("line"), failing_rule(line).alias("rule"))),
-        "_quality_full": F.filter(F.split(t, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
-    }).withColumns({
-        "_quality_phrases": windows,
-        "_quality_clean": F.array_join(F.transform(F.filter(lines, lambda x: x["rule"].isNull()), lambda x: x["line"]), "\n"),
-        "_quality_gone": F.transform(F.filter(lines, lambda x: x["rule"].isNotNull()), lambda x: x["line"]),
-    }).withColumns({
-        "_quality_repeated": F.coalesce(_repeated_words(phrases), F.lit(0).cast("long")),
-        "_quality_chars": solid(t),
-        "_quality_lost": solid(F.array_join(gone, "")),
-    })
-    n_words, chars = F.size(w).cast("long"), F.col("_quality_chars")
-    failed = (n_words < min_words) | (100 * repeated > max_repeated_percent * n_words)
-    lost = F.when(chars > 0, F.col("_quality_lost") / chars).otherwise(F.lit(0.0))
-    judged = read.withColumn(out, F.struct(
-        n_words.alias("n_words"), chars.alias("word_chars"),
-        F.coalesce(F.length(t) - F.length(_without(t, SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
-        F.coalesce(F.size(full) - F.size(F.array_distinct(full)), F.lit(0)).cast("long").alias("n_dup_lines"),
-        repeated.alias("n_repeat_words"), failed.alias("base_failed"), (~failed & (lost <= max_lost)).alias("kept"),
-        clean.alias("clean_text"), F.coalesce(F.size(gone), F.lit(0)).alias("n_removed_lines"), lost.alias("lost")))
-    return judged.drop(*[c for c in judged.columns if c.startswith("_quality_")])
+    full = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    judged = F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("line"), failing_rule(line).alias("rule")))
+    only = lambda lines, keep: F.transform(F.filter(lines, keep), lambda x: x["line"])
+    counts = named(words(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeated_words(w).alias("repeated")))
+    lines = named(judged, lambda ls: F.struct(
+        F.array_join(only(ls, lambda x: x["rule"].isNull()), "\n").alias("clean"),
+        only(ls, lambda x: x["rule"].isNotNull()).alias("gone")))
+    figures = F.struct(
+        counts.alias("words"), lines.alias("lines"), solid(text).alias("chars"),
+        named(full, lambda ls: F.coalesce(F.size(ls) - F.size(F.array_distinct(ls)), F.lit(0)).cast("long")).alias("repeats"))
+
+    def verdict(f):
+        n, repeated, gone = f["words"]["n"], f["words"]["repeated"], f["lines"]["gone"]
+        failed = (n < min_words) | (100 * repeated > max_repeated_percent * n)
+        lost = F.when(f["chars"] > 0, solid(F.array_join(gone, "")) / f["chars"]).otherwise(F.lit(0.0))
+        return F.struct(
+            n.alias("n_words"), f["chars"].alias("word_chars"),
+            F.coalesce(F.length(text) - F.length(_without(text, SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
+            f["repeats"].alias("n_dup_lines"), repeated.alias("n_repeat_words"), failed.alias("base_failed"),
+            (~failed & (lost <= max_lost)).alias("kept"), f["lines"]["clean"].alias("clean_text"),
+            F.coalesce(F.size(gone), F.lit(0)).alias("n_removed_lines"), lost.alias("lost"))
+    return named(figures, verdict)
+
+
+def clean_documents(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with the cleaned text in place of ``text``.
+
+    Repeated rows are judged each for itself; all other columns pass through.
+    """
+    # A generator yields a row only for kept documents and computes the struct once; a filter would do it twice.
+    kept = F.filter(F.array(line_quality(F.col(text), **limits)), lambda q: q["kept"])
+    others = [c for c in docs.columns if c != text]
+    cleaned = docs.select(*others, F.explode(kept).alias("_quality"))
+    return cleaned.select(*[F.col("_quality.clean_text").alias(text) if c == text else F.col(c) for c in docs.columns])
 
 
 def document_quality(docs: DataFrame) -> DataFrame:
     """One row per document: its text figures and whether it is kept."""
     fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
               "n_removed_lines", "lost")
-    judged = judge_lines(docs.select("doc_id", "text"))
-    return judged.select("doc_id", *[F.col("quality")[c].alias(c) for c in fields])
+    judged = docs.select("doc_id", line_quality(F.col("text")).alias("q"))
+    return judged.select("doc_id", *[F.col("q")[c].alias(c) for c in fields])

@@ -8,6 +8,7 @@ belong to words.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ def words(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(text, " "), ""), F.array().cast("array<string>"))
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once for each row.
+
+    A separate column would not do: where a later filter needs the result, the
+    optimizer copies that column's expression into every place that reads it,
+    inside loops over an array too.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
