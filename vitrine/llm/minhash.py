@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
-from vitrine.llm.words import lower_ascii, words
+from vitrine.llm.words import lower_ascii, named, words
 from vitrine.session import shared_root, ship_package
 
 SHINGLE_WORDS = 5
@@ -52,8 +52,7 @@ def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
                     starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(size)]))))
                 .when(F.size(w) > 0, F.array(F.xxhash64(w)))
                 .otherwise(F.array().cast("array<bigint>")))
-    # The one-element array binds the words to a name, so that they are split once.
-    return F.transform(F.array(words(lower_ascii(text))), hashed)[0]
+    return named(words(lower_ascii(text)), hashed)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
