@@ -56,11 +56,12 @@ def _repeated_words(w: Column) -> Column:
 
 def failing_rule(line: Column) -> Column:
     """Name of the first rule that ``line`` fails, or null; blank lines fail none."""
-    low, length = F.lower(line), F.length(line)
+    length = F.length(line)
     separators = reduce(lambda n, s: n + (length - F.length(F.replace(line, F.lit(s)))) / len(s), MENU_SEPARATORS, F.lit(0))
     spaces = length - F.length(F.replace(line, F.lit(" ")))
     return (F.when(~line.rlike(r"\S"), F.lit(None).cast("string"))
-            .when(reduce(lambda a, b: a | b, [low.contains(phrase) for phrase in BOILERPLATE]), F.lit("boilerplate"))
+            .when(named(F.lower(line), lambda low: reduce(lambda a, b: a | b, [low.contains(p) for p in BOILERPLATE])),
+                  F.lit("boilerplate"))
             .when(separators >= 3, F.lit("navigation"))
             .when(length - F.length(_without(line, MARKS)) > MAX_MARKS * length, F.lit("punctuation"))
             .when(line.rlike(SENTENCE_END), F.lit(None).cast("string"))
