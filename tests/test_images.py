@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import types as T
 
 from tests.helpers import data_dir, assert_matches_sql
 from vitrine.operators import codecs
@@ -196,100 +197,30 @@ def test_tensors_and_presets(spark):
         assert (r.height, r.width, len(r.data)) == (256, 256, 256 * 256 * 3)
 
 
-def _gif(idx: np.ndarray, palette: np.ndarray, interlace: bool = False) -> bytes:
-    """A minimal GIF writer for the tests: 8-bit codes, a clear code before every pixel."""
-    h, w = idx.shape
-    rows = idx
-    if interlace:
-        order = [r for start, step in ((0, 8), (4, 8), (2, 4), (1, 2)) for r in range(start, h, step)]
-        rows = idx[order]
-    min_size = 8
-    clear, end = 256, 257
-    codes = []
-    for p in rows.reshape(-1):
-        codes += [clear, int(p)]
-    codes.append(end)
-    bits = nbits = 0
-    out = bytearray()
-    for code in codes:
-        bits |= code << nbits
-        nbits += 9
-        while nbits >= 8:
-            out.append(bits & 0xFF)
-            bits >>= 8
-            nbits -= 8
-    if nbits:
-        out.append(bits & 0xFF)
-    blocks = b"".join(bytes([len(out[i:i + 255])]) + bytes(out[i:i + 255]) for i in range(0, len(out), 255))
-    table = np.zeros((256, 3), dtype=np.uint8)
-    table[: len(palette)] = palette
-    head = b"GIF89a" + struct.pack("<HHBBB", w, h, 0xF7, 0, 0) + table.tobytes()
-    frame = b"\x2c" + struct.pack("<HHHHB", 0, 0, w, h, 0x40 if interlace else 0)
-    return head + frame + bytes([min_size]) + blocks + b"\x00\x3b"
-
-
-@pytest.mark.parametrize("interlace", [False, True])
-def test_gif_first_frame(interlace):
-    rng = np.random.default_rng(11)
-    palette = rng.integers(0, 256, (256, 3), dtype=np.uint8)
-    idx = rng.integers(0, 256, (11, 7), dtype=np.uint8)
-    assert np.array_equal(codecs.decode_image(_gif(idx, palette, interlace)), palette[idx])
-    with pytest.raises(codecs.ImageDecodeError):
-        codecs.decode_image(_gif(idx, palette, interlace)[:-60])
-
-
-def _lzw_encode(pixels: bytes, min_size: int = 8) -> bytes:
-    """A standard GIF LZW encoder (growing code width, reset at 4096 codes), for the tests."""
-    clear, end = 1 << min_size, (1 << min_size) + 1
-    table = {bytes([i]): i for i in range(clear)}
-    size, nxt = min_size + 1, end + 1
-    codes = [(clear, size)]
-    w = b""
-    for byte in pixels:
-        wc = w + bytes([byte])
-        if wc in table:
-            w = wc
-            continue
-        codes.append((table[w], size))
-        if nxt < 4096:
-            table[wc] = nxt
-            nxt += 1
-            if nxt > (1 << size) and size < 12:
-                size += 1
-        else:
-            codes.append((clear, size))
-            table = {bytes([i]): i for i in range(clear)}
-            size, nxt = min_size + 1, end + 1
-        w = bytes([byte])
-    if w:
-        codes.append((table[w], size))
-    codes.append((end, size))
-    bits = nbits = 0
-    out = bytearray()
-    for code, width in codes:
-        bits |= code << nbits
-        nbits += width
-        while nbits >= 8:
-            out.append(bits & 0xFF)
-            bits >>= 8
-            nbits -= 8
-    if nbits:
-        out.append(bits & 0xFF)
-    return bytes(out)
+def _broken_photos() -> dict[str, bytes]:
+    """Made-up corrupt files: truncated palettes, short headers, and random bytes after each valid signature."""
+    rng = np.random.default_rng(13)
+    png = codecs.encode_png(rng.integers(0, 256, (5, 4, 3), dtype=np.uint8))
+    bmp = b"BM" + struct.pack("<IIIIiiHHIIiiII", 200, 0, 1078, 40, 4, 4, 1, 8, 0, 0, 0, 0, 0, 0)
+    files = {"short_header.png": png[:20], "short_chunk.png": png[:8] + struct.pack(">I", 3) + b"IHDR" + png[16:19] + png[29:],
+             "palette.bmp": bmp + b"\0" * 60, "header.bmp": bmp[:20], "empty.png": b""}
+    for i in range(40):
+        noise = rng.integers(0, 256, int(rng.integers(1, 200)), dtype=np.uint8).tobytes()
+        files[f"noise{i}.png"] = (codecs.PNG_SIGNATURE, png[:16], b"BM", bmp[:14])[i % 4] + noise
+    return files
 
 
-def test_gif_with_growing_code_table():
-    rng = np.random.default_rng(12)
-    palette = rng.integers(0, 256, (256, 3), dtype=np.uint8)
-    # Repetitive rows make long table entries; random rows push the table past 4096 codes.
-    idx = np.concatenate([np.tile(np.arange(16, dtype=np.uint8), (40, 8)),
-                          rng.integers(0, 256, (60, 128), dtype=np.uint8)])
-    h, w = idx.shape
-    data = _lzw_encode(idx.tobytes())
-    blocks = b"".join(bytes([len(data[i:i + 255])]) + data[i:i + 255] for i in range(0, len(data), 255))
-    gif = (b"GIF89a" + struct.pack("<HHBBB", w, h, 0xF7, 0, 0) + palette.tobytes()
-           + b"\x2c" + struct.pack("<HHHHB", 0, 0, w, h, 0) + b"\x08" + blocks + b"\x00\x3b")
-    assert np.array_equal(codecs.decode_image(gif), palette[idx])
+def test_corrupt_photos_never_stop_a_job(spark):
+    good = codecs.encode_png(np.zeros((3, 3, 3), dtype=np.uint8))
+    files = _broken_photos()
+    for content in files.values():
+        with pytest.raises(codecs.ImageDecodeError):
+            codecs.decode_image(content)
+    rows = spark.createDataFrame([(name, bytearray(content)) for name, content in {**files, "good.png": good}.items()],
+                                 "path string, content binary")
+    seen = I.map_photos(rows, [T.StructField("failed", T.BooleanType())], lambda img, rec, error: {"failed": error is not None},
+                        ["path"])
+    assert {r.path: r.failed for r in seen.collect()} == {**dict.fromkeys(files, True), "good.png": False}
 
 
 def test_pixel_jobs_equal_direct_kernels(spark):

@@ -12,7 +12,7 @@ from vitrine.operators.listings import latest_listings
 CORPUS_WIDTH = 1000
 
 # A key written as str() of a one-item tuple: ('<id>',)
-_WRAPPED_KEY = r"(?s)^\('(.*)',\)$"
+_WRAPPED_KEY = r"(?s)\A\('(.*)',\)\z"
 
 
 def unwrap_key(c) -> F.Column:

@@ -95,7 +95,8 @@ def head_logits(corpus: DataFrame, heads: DataFrame,
     # Too large to broadcast: cut the checkpoints into groups of bounded size and
     # send every corpus block to every group.
     groups = math.ceil(weight_bytes / broadcast_limit)
-    chunks = max(default_parallelism(spark), 1)
+    # Corpus blocks are bounded by bytes as well, so they become more as the corpus grows, not larger.
+    chunks = max(default_parallelism(spark), math.ceil(corpus.count() * width * 8 / broadcast_limit))
     h = heads.withColumn("_g", F.pmod(F.xxhash64("run_id", "epoch"), F.lit(groups)).cast("int")) \
         .withColumn("_c", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
     c = corpus.select("image_id", "embedding") \
@@ -140,7 +141,8 @@ def cross_entropy(logits: str = "logits", label: str = "label") -> F.Column:
     z = F.col(logits)
     top = F.array_max(z)
     total = F.aggregate(z, F.lit(0.0).cast("double"), lambda acc, x: acc + F.exp(x - top))
-    return top + F.log(total) - F.element_at(z, F.col(label) + 1)
+    # The two large terms cancel first, so no digits of the small one are lost.
+    return F.log(total) + (top - F.element_at(z, F.col(label) + 1))
 
 
 def labelled_scores(corpus: DataFrame, heads: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ IMAGE_EXTENSIONS = ("png", "jpg", "jpeg", "bmp", "gif")
 CLEAN_SIZE = 256
 CROP_SIZE = 224
 MAX_ROTATION = 10.0
-OUTPUT_ROWS = 64  # rows per Arrow batch leaving a photo pass; a tensor row can be ~800 KB
+OUTPUT_BYTES = 64 << 20  # of pixels or tensors in one Arrow batch that leaves a photo pass
 
 RASTER_FIELDS = [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
                  T.StructField("data", T.BinaryType())]
@@ -104,6 +104,7 @@ def map_photos(files: DataFrame, out_fields: list[T.StructField], transform: Cal
     def run(batches):
         for batch in batches:
             cols: dict[str, list] = {n: [] for n in names}
+            held = 0
             for rec in batch.to_pylist():
                 try:
                     raster, error = decode_image(rec["content"]), None
@@ -116,15 +117,21 @@ def map_photos(files: DataFrame, out_fields: list[T.StructField], transform: Cal
                     cols[c].append(rec[c])
                 for f in out_fields:
                     cols[f.name].append(result[f.name])
-                if len(cols[names[0]]) >= OUTPUT_ROWS:
+                held += sum(map(_size, result.values()))
+                if held >= OUTPUT_BYTES:
                     yield emit(cols)
-                    cols = {n: [] for n in names}
+                    cols, held = {n: [] for n in names}, 0
             if cols[names[0]]:
                 yield emit(cols)
 
     return files.select(*inputs).mapInArrow(run, schema)
 
 
+def _size(value) -> int:
+    """Bytes that a result takes; small values count as one."""
+    return value.nbytes if isinstance(value, np.ndarray) else len(value) if isinstance(value, (bytes, list)) else 1
+
+
 def arrow_column(values: list, arrow_type: pa.DataType) -> pa.Array:
     """An Arrow column from Python values; lists of NumPy arrays become one flat buffer."""
     if pa.types.is_list(arrow_type) and values and all(isinstance(v, np.ndarray) for v in values):
