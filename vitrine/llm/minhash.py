@@ -12,8 +12,9 @@
 3. Bands of coordinates are the buckets in which candidates meet. Members are
    first verified against one hub per bucket, which joins large groups with as
    many comparisons as members. Then only pairs that lie in different
-   components and still share a bucket are compared, so a group's size never
-   squares and no candidate pair that could change the result is left out.
+   components, still share a bucket and have enough shingles in common with
+   others are compared, so no candidate pair that could change the result is
+   left out, and large groups of copies do not pair up.
 4. Links are confirmed on the full shingle sets, never on the sketch.
 """
 
@@ -121,6 +122,21 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _linkable(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """``members`` with ``common``, the shingles that other members have too, without those that can link with none.
+
+    What only one document has, it shares with nobody. In a large group of
+    edited copies that rules out, for each copy at once and exactly, the many
+    pairs that are close but not close enough.
+    """
+    active = sets.join(members.select("node").distinct(), "node", "left_semi")
+    own = (active.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.count("*").alias("holders"), F.min("node").alias("node")).filter("holders = 1")
+           .groupBy("node").agg(F.count("*").alias("own")))
+    return (members.join(own, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+            .filter(100 * F.col("common") >= min_percent * F.col("n")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT,
                     bands: int = BANDS, band_width: int = BAND_WIDTH) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``, ``kept``.
@@ -169,15 +185,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     largest = (sized.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
                                            F.count("*").alias("parts"))
                .filter("parts > 1").select("bucket", "largest").checkpoint())
-    members = members.join(largest, "bucket").checkpoint()
+    members = _linkable(members.join(largest, "bucket").checkpoint(), sets, min_percent).checkpoint()
     # Members outside their bucket's largest component meet all others; pairs inside one component are skipped.
     x = members.filter("component <> largest").select("bucket", "hub", F.col("node").alias("a"), F.col("n").alias("na"),
-                                                      F.col("component").alias("ca"))
-    y = members.select("bucket", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "largest")
+                                                      F.col("common").alias("ra"), F.col("component").alias("ca"))
+    y = members.select("bucket", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("common").alias("rb"),
+                       F.col("component").alias("cb"), "largest")
+    most = F.least("ra", "rb")  # shingles that the two can share
     apart = (x.join(y, "bucket")
              .filter((F.col("ca") != F.col("cb")) & ((F.col("cb") == F.col("largest")) | (F.col("a") < F.col("b")))
                      & (F.col("a") != F.col("hub")) & (F.col("b") != F.col("hub"))
-                     & similar_size(F.col("na"), F.col("nb")))
+                     & similar_size(F.col("na"), F.col("nb"))
+                     & (100 * most >= min_percent * (F.col("na") + F.col("nb") - most)))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     more = _verified(apart, sets, min_percent).checkpoint()
     if not more.isEmpty():
