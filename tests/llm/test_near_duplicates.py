@@ -70,6 +70,22 @@ def test_sketches_estimate_similarity():
         assert abs((a == b).mean() - shared) < 0.08
 
 
+def test_parity_maps_rule_out_no_similar_pair(spark):
+    rng = np.random.default_rng(8)
+    sets = []
+    for size in (1, 4, 9, 50, 400, 5000):
+        pool = rng.integers(0, 2 ** 63, 2 * size).astype(np.uint64)
+        sets += [(pool[:size], pool[moved:size + moved]) for moved in {0, size // 20, size // 9, size // 5, size}]
+    rows = [(len(a), len(b), len(np.intersect1d(a, b)), minhash.parity_map(a).tolist(), minhash.parity_map(b).tolist())
+            for a, b in sets]
+    df = spark.createDataFrame(rows, "na long, nb long, shared long, a array<long>, b array<long>")
+    found = df.select("*", minhash._may_link(df.a, df.b, df.na, df.nb, 80).alias("may")).collect()
+    for r in found:
+        similar = 100 * r.shared >= 80 * (r.na + r.nb - r.shared)
+        assert r.may or not similar
+    assert not all(r.may for r in found)
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(40, 16))

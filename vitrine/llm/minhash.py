@@ -12,8 +12,10 @@
 3. Bands of coordinates are the buckets in which candidates meet. Members are
    first verified against one hub per bucket, which joins large groups with as
    many comparisons as members. Then only pairs that lie in different
-   components and still share a bucket are compared, so a group's size never
-   squares and no candidate pair that could change the result is left out.
+   components and still share a bucket are compared. Each set has a parity map:
+   bit i tells whether an odd number of its hashes fall on i. Two maps differ in
+   at most as many bits as their sets differ in shingles, which rules out nearly
+   all pairs below the threshold, and none above it, before any set is read.
 4. Links are confirmed on the full shingle sets, never on the sketch.
 """
 
@@ -21,6 +23,8 @@ from __future__ import annotations
 
 import hashlib
 import math
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,7 @@ MIN_PERCENT = 80  # of the union that two documents share
 # 32 bands of 6: documents at a similarity of 0.8 meet in a band with a probability of 0.99994.
 BANDS, BAND_WIDTH = 32, 6
 COORDINATES = BANDS * BAND_WIDTH
+PARITY_BITS = 1024  # tells sets of up to about as many shingles apart; longer ones are compared in full more often
 
 _VALUE_BITS = 44
 _VALUE = np.uint64((1 << _VALUE_BITS) - 1)
@@ -93,21 +98,38 @@ def band_keys(coordinates: np.ndarray, width: int = BAND_WIDTH) -> np.ndarray:
     return key
 
 
+def parity_map(elements: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` places whether an odd number of elements fall on it, 64 places to a number."""
+    places = np.bincount((elements % np.uint64(PARITY_BITS)).astype(np.intp), minlength=PARITY_BITS)
+    return np.packbits((places & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_link(x: Column, y: Column, nx: Column, ny: Column, min_percent: int) -> Column:
+    """Whether sets of ``nx`` and ``ny`` elements with the parity maps ``x`` and ``y`` can be similar enough."""
+    apart = reduce(add, [F.bit_count(F.get(x, i).bitwiseXOR(F.get(y, i))) for i in range(PARITY_BITS // 64)])
+    # With d elements in one set only, the union has (nx + ny + d) / 2 elements and the intersection d fewer.
+    return (100 + min_percent) * apart <= (100 - min_percent) * (nx + ny)
+
+
 def _set_keys(bands: int, width: int):
-    @F.arrow_udf("struct<id: binary, bands: array<bigint>>")
+    @F.arrow_udf("struct<id: binary, bands: array<bigint>, parity: array<bigint>>")
     def keys(sets: pa.Array) -> pa.Array:
         flat = np.asarray(sets.values).view(np.uint64)
         offsets = np.asarray(sets.offsets)
-        ids, found = [], []
+        ids, found, parity = [], [], []
         for start, end in zip(offsets[:-1], offsets[1:]):
             if start == end:
                 ids.append(None)
                 found.append(None)
+                parity.append(None)
                 continue
             members = np.sort(flat[start:end])
             ids.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
             found.append(band_keys(sketch(members, bands * width), width).view(np.int64))
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(found, pa.list_(pa.int64()))], ["id", "bands"])
+            parity.append(parity_map(members))
+        longs = pa.list_(pa.int64())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(found, longs), pa.array(parity, longs)],
+                                          ["id", "bands", "parity"])
     return keys
 
 
@@ -139,12 +161,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     read = texts.select("doc_id", "text_hash", shingles(F.col("text"), shingle_words).alias("s"))
     rows = (read.select("doc_id", "text_hash", F.size("s").cast("long").alias("n_shingles"),
                         _set_keys(bands, band_width)("s").alias("k"))
-            .select("doc_id", "text_hash", "n_shingles", F.col("k.id").alias("set_id"), F.col("k.bands").alias("bands"))
+            .select("doc_id", "text_hash", "n_shingles", F.col("k.id").alias("set_id"), F.col("k.bands").alias("bands"),
+                    F.col("k.parity").alias("parity"))
             .checkpoint())
     # One node for each distinct set, with one row that stands for it. The numbers are fixed by the checkpoint.
     nodes = (rows.filter(F.col("set_id").isNotNull()).groupBy("set_id")
              .agg(F.min("doc_id").alias("smallest"), F.max("n_shingles").alias("n"),
-                  F.min_by(F.struct("doc_id", "text_hash", "bands"), "text_hash").alias("one"))
+                  F.min_by(F.struct("doc_id", "text_hash", "bands", "parity"), "text_hash").alias("one"))
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     entries = nodes.select("node", "n", F.explode("one.bands").alias("bucket"))
     hubs = (entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("hub"))
@@ -169,15 +192,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     largest = (sized.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
                                            F.count("*").alias("parts"))
                .filter("parts > 1").select("bucket", "largest").checkpoint())
-    members = members.join(largest, "bucket").checkpoint()
+    parity = nodes.select("node", F.col("one.parity").alias("parity"))
+    members = members.join(largest, "bucket").join(parity, "node").checkpoint()
     # Members outside their bucket's largest component meet all others; pairs inside one component are skipped.
     x = members.filter("component <> largest").select("bucket", "hub", F.col("node").alias("a"), F.col("n").alias("na"),
-                                                      F.col("component").alias("ca"))
-    y = members.select("bucket", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "largest")
+                                                      F.col("component").alias("ca"), F.col("parity").alias("pa"))
+    y = members.select("bucket", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "largest",
+                       F.col("parity").alias("pb"))
     apart = (x.join(y, "bucket")
              .filter((F.col("ca") != F.col("cb")) & ((F.col("cb") == F.col("largest")) | (F.col("a") < F.col("b")))
                      & (F.col("a") != F.col("hub")) & (F.col("b") != F.col("hub"))
-                     & similar_size(F.col("na"), F.col("nb")))
+                     & similar_size(F.col("na"), F.col("nb"))
+                     & _may_link(F.col("pa"), F.col("pb"), F.col("na"), F.col("nb"), min_percent))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     more = _verified(apart, sets, min_percent).checkpoint()
     if not more.isEmpty():
@@ -187,6 +213,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     lowest = placed.groupBy("component").agg(F.min("smallest").alias("lowest"))
     component_of = placed.join(lowest, "component").select("set_id", "lowest", F.lit(True).alias("placed")).checkpoint()
     component = F.when(F.col("placed"), F.col("lowest")).otherwise(F.col("doc_id"))
-    return (rows.drop("bands").join(component_of, "set_id", "left")
+    return (rows.drop("bands", "parity").join(component_of, "set_id", "left")
             .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
