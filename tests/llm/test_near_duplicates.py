@@ -79,7 +79,7 @@ def test_parity_maps_rule_out_no_similar_pair(spark):
     rows = [(len(a), len(b), len(np.intersect1d(a, b)), minhash.parity_map(a).tolist(), minhash.parity_map(b).tolist())
             for a, b in sets]
     df = spark.createDataFrame(rows, "na long, nb long, shared long, a array<long>, b array<long>")
-    found = df.select("*", minhash._may_link(df.a, df.b, df.na, df.nb, 80).alias("may")).collect()
+    found = df.select("*", minhash._may_link(df["a"], df["b"], df["na"], df["nb"], 80).alias("may")).collect()
     for r in found:
         similar = 100 * r.shared >= 80 * (r.na + r.nb - r.shared)
         assert r.may or not similar

@@ -10,7 +10,7 @@
    probability equal to the Jaccard similarity, concentrated like independent
    samples, at a cost of about n + k log k per document instead of n * k.
 3. Bands of coordinates are the buckets in which candidates meet. Members are
-   first verified against one hub per bucket, which joins large groups with as
+   first verified against one hub per bucket, the one that meets most others, which joins large groups with as
    many comparisons as members. Then only pairs that lie in different
    components and still share a bucket are compared. Each set has a parity map:
    bit i tells whether an odd number of its hashes fall on i. Two maps differ in
@@ -28,7 +28,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
@@ -170,9 +170,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
                   F.min_by(F.struct("doc_id", "text_hash", "bands", "parity"), "text_hash").alias("one"))
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     entries = nodes.select("node", "n", F.explode("one.bands").alias("bucket"))
-    hubs = (entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("hub"))
-            .filter("members > 1").select("bucket", "hub").checkpoint())
-    entries = entries.join(hubs, "bucket").checkpoint()
+    filled = entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    # The text that others were copied from meets most of them, so it makes the best hub.
+    met = (entries.join(filled, "bucket")
+           .select("bucket", "node", "n", F.sum("members").over(Window.partitionBy("node")).alias("met")).checkpoint())
+    hubs = met.groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    entries = met.drop("met").join(hubs, "bucket").checkpoint()
     wanted = (nodes.join(entries.select("node").distinct(), "node")
               .select("node", F.col("one.doc_id").alias("doc_id"), F.col("one.text_hash").alias("text_hash")))
     sets = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"]))
