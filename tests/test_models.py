@@ -104,9 +104,13 @@ def test_resume_continues_stopped_runs(spark, workdir):
     stopped = {run: epoch for run, epoch in last.items() if epoch < 10}
     assert stopped
     for run, epoch in stopped.items():
-        assert sorted(m.epoch for m in metrics if m.run_id == run) == list(range(epoch + 1, 11))
+        assert sorted(m.epoch for m in metrics if m.run_id == run) == list(range(1, 11))
         saved = spark.read.parquet(f"{workdir}/{run}/checkpoints").select("epoch").distinct().collect()
         assert sorted(r.epoch for r in saved) == list(range(1, 11))
+    rows = lambda: [spark.read.parquet(f"{workdir}/{run}/{table}").count() for run in stopped for table in ("checkpoints", "metrics")]
+    before = rows()
+    again = P.resume_training_after_stop(spark, data_dir("sf0.01"), out_dir=workdir).collect()
+    assert sorted(again) == sorted(metrics) and rows() == before
 
 
 def test_onnx_model_wrapper():

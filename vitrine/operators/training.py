@@ -90,6 +90,14 @@ def split_metrics(examples: DataFrame, weights: np.ndarray, bias: np.ndarray) ->
     return {r["split"]: (r["loss"], r["accuracy"]) for r in rows}
 
 
+def save_metrics(examples: DataFrame, run_id: str, epoch: int, weights: np.ndarray, bias: np.ndarray, path: str) -> tuple:
+    """Score a head on the train and validation splits, append the row to the table at ``path`` and return it."""
+    scores = split_metrics(examples, weights, bias)
+    row = (run_id, epoch, *scores.get("train", (None, None)), *scores.get("val", (None, None)))
+    examples.sparkSession.createDataFrame([row], METRICS_SCHEMA).write.mode("append").parquet(path)
+    return row
+
+
 def train_head(examples: DataFrame, classes: int, names: dict[int, str], out_dir: str,
                config: HeadConfig | None = None, run_id: str | None = None,
                start: tuple[int, np.ndarray, np.ndarray] | None = None) -> DataFrame:
@@ -135,12 +143,7 @@ def train_head(examples: DataFrame, classes: int, names: dict[int, str], out_dir
         w, b = unpack_weights(weights, width, classes)
         heads = checkpoint_rows(spark, run_id, epoch, w, b, names)
         heads.write.mode("append").partitionBy("epoch").parquet(f"{run_dir}/checkpoints")
-        scores = split_metrics(examples, w, b)
-        train_loss, train_acc = scores.get("train", (None, None))
-        val_loss, val_acc = scores.get("val", (None, None))
-        row = (run_id, epoch, train_loss, train_acc, val_loss, val_acc)
-        spark.createDataFrame([row], METRICS_SCHEMA).write.mode("append").parquet(f"{run_dir}/metrics")
-        history.append(row)
+        history.append(save_metrics(examples, run_id, epoch, w, b, f"{run_dir}/metrics"))
     return spark.createDataFrame(history, METRICS_SCHEMA)
 
 

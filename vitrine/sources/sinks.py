@@ -10,6 +10,7 @@ leaves the previous snapshot current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitrine.sources.csv import write_csv
 
@@ -61,6 +62,14 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def saved_values(spark: SparkSession, path: str, schema: StructType, column: str) -> list:
+    """The distinct values of ``column`` in the Parquet table at ``path``; none where there is no table yet."""
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return []
+    return [r[0] for r in spark.read.schema(schema).parquet(path).select(column).distinct().collect()]
+
+
 def snapshots(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the complete snapshots of the table at ``root``, ascending."""
     fs, path = _fs(spark, root)
