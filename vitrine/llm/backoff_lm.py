@@ -1,123 +1,65 @@
-"""Language-model scores from a weighted backoff automaton.
-
-Word counts come from all training documents. Words and longer n-grams that
-are frequent enough become the automaton's states: an arc reads a word at its
-discounted probability, and a state without an arc for the next word falls back
-along its failure arc, at a weight that keeps all probabilities summing to
-one. A text is scored in one pass from left to right that carries the state.
-
-The automaton goes to every task, so its size is bounded: an n-gram is kept
-from a count of (all tokens / MAX_NGRAMS) on, which at most MAX_NGRAMS n-grams
-of a length can reach. Rare words have no states of their own. Their exact
-counts stay in a table, which the rare words of the texts are joined with.
+"""Language-model scores from a weighted backoff automaton kept in tables.
+
+Every word, and every longer n-gram that the training documents have at least
+``LEAST`` times, is a state. An arc reads a word at its discounted probability;
+a state without an arc for the next word falls back to its shorter history, at
+a weight that keeps all probabilities summing to one.
+
+The failure weights are pushed into the states, so that each n-gram has one
+weight and a text's log probability is the sum over all n-grams in it, whatever
+path its words take. With b(h) the failure weight of the history h (0 where it
+has no arcs) and h' the history without its first word, the n-gram hw weighs
+b(hw) + log p(w|h) - b(h) - log p(w|h'). The model is thus one partitioned table that
+grows with the corpus, joined with the n-grams of the texts; no task and no
+driver holds all of it.
+
+N-grams are known by 64-bit hashes. Among a billion different ones, the chance
+that any two share a hash is about 3 %.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from vitrine.llm.words import byte_words
 from vitrine.session import shared_root, ship_package
 
 ORDER = 3
-MAX_WORDS = 1 << 18
-MAX_NGRAMS = 1 << 17
+LEAST = 2
 DISCOUNT = 0.75
 END = b""  # the token that closes each text; no word is empty
-_FLUSH = 500_000  # distinct keys that a task counts before it passes them on
-
-
-@dataclass
-class Automaton:
-    """States are numbered; 0 is the empty history. An arc's key is ``state << 32 | word``."""
-
-    words: dict[bytes, int]  # frequent words, numbered from 1; the word's number is its state too
-    log_counts: list[float]  # log10(count + 1) by word
-    log_total: float  # log10 of the unigram denominator
-    order: int = 1
-    next_state: dict[int, int] = field(default_factory=dict)
-    log_prob: dict[int, float] = field(default_factory=dict)
-    fail: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    # The longest n-grams that have states, for looking up many at once.
-    sorted_keys: np.ndarray = field(default_factory=lambda: np.array([], dtype=np.int64))
-    sorted_states: np.ndarray = field(default_factory=lambda: np.array([], dtype=np.int64))
-
-    def step(self, state: int, word: int) -> tuple[int, float]:
-        """The state after reading ``word``, and the log10 probability of the arcs taken."""
-        total = 0.0
-        while state:
-            key = state << 32 | word
-            if key in self.log_prob:
-                return self.next_state[key], total + self.log_prob[key]
-            total += self.backoff[state]
-            state = self.fail[state]
-        return (word, total + self.log_counts[word] - self.log_total) if word else (0, total)
-
-    def traverse(self, tokens: list[bytes]) -> tuple[float, float, int, list[bytes]]:
-        """Log10 probability without the rare words' own share, log counts and number of frequent words, rare words."""
-        score, base, known, rare, state = 0.0, 0.0, 0, [], 0
-        get, step, logs = self.words.get, self.step, self.log_counts
-        for token in tokens:
-            word = get(token, 0)
-            if word:
-                known += 1
-                base += logs[word]
-            else:
-                rare.append(token)
-            state, log = step(state, word)
-            score += log
-        return score, base, known, rare
-
-    def states_after(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The words, and after each the state of exactly ``order`` words, or -1 where there is none."""
-        ids = np.fromiter(map(self.words.get, tokens, [0] * len(tokens)), dtype=np.int64, count=len(tokens))
-        states = np.where(ids > 0, ids, -1)
-        for _ in range(self.order - 1):
-            states = self._extended(np.concatenate([[-1], states[:-1]]), ids)
-        return ids, states
-
-    def _extended(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        keys = np.where((before > 0) & (ids > 0), before << 32 | ids, -1)
-        at = np.searchsorted(self.sorted_keys, keys).clip(max=max(0, len(self.sorted_keys) - 1))
-        hit = (self.sorted_keys[at] == keys) if len(self.sorted_keys) else np.zeros(len(keys), dtype=bool)
-        return np.where(hit, self.sorted_states[at] if len(self.sorted_keys) else -1, -1)
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray, history_counts: np.ndarray, last: bool) -> np.ndarray:
-        """Add n-grams one word longer than the present order; returns the counts of the new states.
-
-        ``keys`` are (state << 32 | word), ``history_counts`` by state. ``last``
-        says that no longer ones follow, so that the n-grams need no states.
-        """
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        histories, words = keys >> 32, keys & 0xFFFFFFFF
-        probs = (counts - DISCOUNT) / history_counts[histories]
-        lower = [self.step(self.fail[h], w) for h, w in zip(histories.tolist(), words.tolist())]
-        size = len(history_counts)
-        kept = np.bincount(histories, probs, size)
-        shorter = np.bincount(histories, [10 ** log for _, log in lower], size)
-        for h in np.unique(histories).tolist():
-            # What the arcs leave over goes to the words that have none.
-            self.backoff[h] = math.log10(max(1 - kept[h], 1e-12) / max(1 - shorter[h], 1e-12))
-        first = len(self.fail)
-        states = [s for s, _ in lower] if last else range(first, first + len(keys))
-        if not last:
-            self.fail += [s for s, _ in lower]
-            self.backoff += [0.0] * len(keys)
-            self.sorted_keys, self.sorted_states = keys, np.arange(first, first + len(keys))
-        self.next_state.update(zip(keys.tolist(), states))
-        self.log_prob.update(zip(keys.tolist(), np.log10(probs).tolist()))
-        self.order += 1
-        return np.concatenate([history_counts, counts])
+_FLUSH = 2_000_000  # n-grams that a task gathers before it passes them on
+_MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
+
+
+class _WordIds(dict):
+    """Hashes of words, each computed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > _FLUSH:
+            self.clear()
+        self[word] = found = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return found
+
+
+def _ngrams(text: str | None, ids: _WordIds, order: int) -> list[np.ndarray]:
+    """Hashes of the n-grams of ``text``, by length from 1 to ``order`` and by position."""
+    tokens = byte_words(text) + [END]
+    words = np.fromiter(map(ids.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
+    found = [words]
+    for length in range(2, order + 1):
+        mixed = found[-1][:-1] * _MIX[0] + words[length - 1:]
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= _MIX[1]
+        found.append(mixed ^ mixed >> np.uint64(32))
+    return found
 
 
 def held_out(doc_id: Column) -> Column:
@@ -125,96 +67,109 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
-def _tokens(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
-    for text in batch.column(0):
-        yield byte_words(text.as_py()) + [END]
+def _count(order: int):
+    """Counts n-grams; each comes with the hashes of its history and of itself without its first word."""
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, found, size = _WordIds(), [[] for _ in range(order)], 0
 
+        def out():
+            for length, arrays in enumerate(found, 1):
+                ngrams = np.concatenate(arrays, axis=1)
+                keys, first, n = np.unique(ngrams[0], return_index=True, return_counts=True)
+                history, shorter = ngrams[1:, first].view(np.int64)
+                yield pa.record_batch({"length": np.full(len(keys), length, dtype=np.int32), "ngram": keys.view(np.int64),
+                                       "history": history, "shorter": shorter, "n": n})
+                arrays.clear()
+        for batch in batches:
+            for text in batch.column(0):
+                by_length = _ngrams(text.as_py(), ids, order)
+                found[0].append(np.stack([by_length[0], np.zeros_like(by_length[0]), np.zeros_like(by_length[0])]))
+                for length in range(1, order):
+                    below = by_length[length - 1]
+                    found[length].append(np.stack([by_length[length], below[:-1], below[1:]]))
+                size += sum(map(len, by_length))
+                if size > _FLUSH:
+                    yield from out()
+                    size = 0
+        if size:
+            yield from out()
+    return kernel
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def out():
-        return pa.record_batch({"token": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
-    counts: Counter = Counter()
-    for batch in batches:
-        for tokens in _tokens(batch):
-            counts.update(tokens)
-            if len(counts) > _FLUSH:
-                yield out()
-                counts.clear()
-    yield out()
 
+def train(docs: DataFrame, order: int = ORDER, least: int = LEAST) -> tuple[DataFrame, int, int]:
+    """The model of ``docs`` as a table ``(ngram, log_count, weight)``, the number of tokens and of different ones.
 
-def _count_longer(automaton):
-    """Counts n-grams one word longer than the automaton's order, of which both shorter parts are states."""
+    ``log_count`` is log10(count + 1) for words and null for longer n-grams.
+    A text's log10 probability is the sum of both columns over its n-grams,
+    less log10(tokens + different ones + 1) for each token.
+    """
+    shared_root(docs.sparkSession)
+    counted = (docs.select("text").mapInArrow(_count(order), "length int, ngram long, history long, shorter long, n long")
+               .groupBy("length", "ngram").agg(F.max("history").alias("history"), F.max("shorter").alias("shorter"), F.sum("n").alias("n"))
+               .filter((F.col("length") == 1) | (F.col("n") >= least)).checkpoint())
+    words = counted.filter("length = 1")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    log_count = F.log10(F.col("n") + 1)
+    # "own" is the n-gram's weight without its failure weight as a history.
+    states = words.select("ngram", "n", log_count.alias("log_count"), (log_count - F.log10(F.lit(total + distinct + 1))).alias("log_prob"),
+                          F.lit(0.0).alias("own"))
+    model = None
+    for length in range(2, order + 1):
+        arcs = counted.filter(F.col("length") == length).join(
+            states.select(F.col("ngram").alias("shorter"), F.col("log_prob").alias("shorter_log")), "shorter")
+        left = arcs.groupBy("history").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum(F.pow(F.lit(10.0), "shorter_log")).alias("lower"))
+        # What the arcs leave over goes to the words that have none.
+        spare = lambda share: F.greatest(1 - share, F.lit(1e-12))
+        states = (states.join(left.withColumnRenamed("history", "ngram"), "ngram", "left")
+                  .withColumn("backoff", F.log10(spare(F.col("taken") / F.col("n")) / spare(F.col("lower")))).drop("taken", "lower").checkpoint())
+        done = states.select("ngram", "log_count", (F.col("own") + F.coalesce("backoff", F.lit(0.0))).alias("weight"))
+        model = done if model is None else model.unionByName(done)
+        histories = states.select(F.col("ngram").alias("history"), F.col("n").alias("history_n"), "backoff")
+        log_prob = F.log10((F.col("n") - DISCOUNT) / F.col("history_n"))
+        states = (arcs.join(histories, "history").select(
+            "ngram", "n", F.lit(None).cast("double").alias("log_count"), log_prob.alias("log_prob"),
+            (log_prob - F.col("backoff") - F.col("shorter_log")).alias("own")))
+    last = states.select("ngram", "log_count", F.col("own").alias("weight"))
+    return last if model is None else model.unionByName(last), total, distinct
+
+
+def _list_ngrams(order: int, id_type: pa.DataType):
+    """The different n-grams of each text with their counts; the end token's row also has the text's id and length."""
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, found, size = automaton.value, [], 0
+        ids = _WordIds()
+        end = np.uint64(ids[END])
 
         def out():
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            return pa.record_batch({"key": keys, "n": counts})
+            sizes = [len(k) for k in keys]
+            ends = np.cumsum([0] + sizes[:-1]) + at
+            where = np.full(sum(sizes), -1)
+            where[ends] = np.arange(len(keys))
+            where = pa.array(where, mask=where < 0)
+            return pa.record_batch([
+                pa.array(np.repeat(rows, sizes)), pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(counts)),
+                pa.array(doc_ids, id_type).take(where), pa.array(lengths, pa.int64()).take(where)],
+                names=["row", "ngram", "n", "doc_id", "n_tokens"])
         for batch in batches:
-            for tokens in _tokens(batch):
-                ids, states = model.states_after(tokens)
-                both = (states[:-1] > 0) & (states[1:] > 0)
-                found.append(states[:-1][both] << 32 | ids[1:][both])
-                size += int(both.sum())
-                if size > 8 * _FLUSH:
+            rows, keys, counts, at, doc_ids, lengths, size = [], [], [], [], [], [], 0
+            for doc_id, text, row in zip(*batch.columns):
+                by_length = _ngrams(text.as_py(), ids, order)
+                found, n = np.unique(np.concatenate(by_length), return_counts=True)
+                rows.append(row.as_py())
+                keys.append(found)
+                counts.append(n)
+                at.append(np.searchsorted(found, end))
+                doc_ids.append(doc_id.as_py())
+                lengths.append(len(by_length[0]))
+                size += len(found)
+                if size > _FLUSH:
                     yield out()
-                    found, size = [], 0
-        if found:
-            yield out()
+                    rows, keys, counts, at, doc_ids, lengths, size = [], [], [], [], [], [], 0
+            if size:
+                yield out()
     return kernel
 
 
-def train(docs: DataFrame, order: int = ORDER, max_words: int = MAX_WORDS,
-          max_ngrams: int = MAX_NGRAMS) -> tuple[DataFrame, int, int, Automaton]:
-    """Counts of all tokens of ``docs`` as a table ``(token, n)``, their sum, their number, and the automaton."""
-    spark = docs.sparkSession
-    shared_root(spark)
-    texts = docs.select("text")
-    counts = texts.mapInArrow(_count_words, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n")).checkpoint()
-    by_size = counts.groupBy(F.floor(F.log2("n")).alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
-    total, distinct = sum(r["n"] for r in by_size), sum(r["words"] for r in by_size)
-    # The lowest power of two that no more than max_words words reach.
-    least = min((r["size"] for r in by_size if sum(s["words"] for s in by_size if s["size"] >= r["size"]) <= max_words), default=63)
-    frequent = sorted(((bytes(r["token"]), r["n"]) for r in counts.filter(F.col("n") >= 2 ** least).collect()),
-                      key=lambda r: (-r[1], r[0]))
-    sizes = np.array([0] + [n for _, n in frequent], dtype=np.int64)
-    automaton = Automaton({w: i for i, (w, _) in enumerate(frequent, 1)}, np.log10(sizes + 1.0).tolist(),
-                          math.log10(total + distinct + 1), fail=[0] * len(sizes), backoff=[0.0] * len(sizes))
-    floor = max(2, math.ceil(total / max_ngrams))
-    # An n-gram is no more frequent than its parts: only words from that count on can be in one.
-    enough = int((sizes >= floor).sum())
-    every, automaton.words = automaton.words, {w: i for w, i in automaton.words.items() if i <= enough}
-    for length in range(2, order + 1):
-        sent = spark.sparkContext.broadcast(automaton)
-        ngrams = (texts.mapInArrow(_count_longer(sent), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                  .filter(F.col("n") >= floor).collect())
-        keys, n = (np.array([r[c] for r in ngrams], dtype=np.int64) for c in ("key", "n"))
-        sizes = automaton.grow(keys, n, sizes, last=length == order)
-    automaton.words = every
-    return counts, total, distinct, automaton
-
-
-_READ = "struct<n_tokens: long, known: long, base: double, score: double, rare: array<binary>>"
-
-
-def _reader(automaton):
-    @F.arrow_udf(_READ)
-    def read(texts: pa.Array) -> pa.Array:
-        model, out = automaton.value, []
-        for text in texts:
-            tokens = byte_words(text.as_py()) + [END]
-            score, base, known, rare = model.traverse(tokens)
-            out.append((len(tokens), known, base, score, rare))
-        columns = zip(*out) if out else [[]] * 5
-        types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                          ["n_tokens", "known", "base", "score", "rare"])
-    return read
-
-
-def score_documents(docs: DataFrame, order: int = ORDER, max_words: int = MAX_WORDS,
-                    max_ngrams: int = MAX_NGRAMS) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER, least: int = LEAST) -> DataFrame:
     """One row per row of ``docs`` with its log10 probabilities under the unigram and the backoff model.
 
     Columns: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
@@ -224,20 +179,17 @@ def score_documents(docs: DataFrame, order: int = ORDER, max_words: int = MAX_WO
     on; repeated rows count and are scored each for itself. Without any
     training document all counts are zero. Other columns are not read.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    counts, total, distinct, automaton = train(docs.filter(~held_out(F.col("doc_id"))), order, max_words, max_ngrams)
-    read = (docs.select("doc_id", _reader(spark.sparkContext.broadcast(automaton))("text").alias("r"))
-            .select("doc_id", "r.*").withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    # Rare words take their exact counts from the table.
-    looked_up = (read.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
-                 .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs"),
-                                     F.count("n").alias("rare_known"), F.count("*").alias("rare_tokens")))
-    scale = F.lit(automaton.log_total)
-    logs = F.coalesce("rare_logs", F.lit(0.0))
-    return read.drop("rare").join(looked_up, "row", "left").select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + logs - F.col("n_tokens") * scale).alias("base_score"),
-        (F.col("score") + logs - F.coalesce("rare_tokens", F.lit(0)) * scale).alias("score"))
+    model, total, distinct = train(docs.filter(~held_out(F.col("doc_id"))), order, least)
+    id_type = docs.schema["doc_id"].dataType
+    listed = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        _list_ngrams(order, to_arrow_type(id_type)), f"row long, ngram long, n long, doc_id {id_type.simpleString()}, n_tokens long")
+    zero = F.lit(0.0)
+    sums = listed.join(model, "ngram", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
+        F.sum(F.when(F.col("log_count").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("n") * F.coalesce("log_count", zero)).alias("logs"), F.sum(F.col("n") * F.coalesce("weight", zero)).alias("weights"))
+    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(total + distinct + 1))
+    return sums.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
+                       F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("weights")).alias("score"))
