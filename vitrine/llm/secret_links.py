@@ -3,9 +3,10 @@
 Three patterns are reported wherever they occur: values assigned to a
 secret-like name, cloud access identifiers, and long hexadecimal strings. Weaker
 candidates (a user name, an endpoint, a random-looking string) are everywhere
-and mean little alone. They are reported only when complementary parts lie
-within one scope: an identifier, a secret and the place they open. The parts
-are intervals sorted by position, joined to the scope around each secret.
+and mean little alone. They are reported only when a complementary part lies
+in their scope: a secret beside the name that it belongs to or the place that
+it opens. The parts are intervals sorted by position, joined to the scope
+around each secret.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ NAMES = ("passw", "secret", "token", "apikey", "api_key")  # one of them is in e
 # Weak parts.
 IDENTIFIER = re.compile(r"""(?:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""", _ANY_CASE)
 ENDPOINT = re.compile(r"""(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3|ftp|ssh)://[^\s"'<>]{4,}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?([\w.-]{4,})""", _ANY_CASE)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 
 KINDS = ("assign", "access", "hex", "identifier", "endpoint", "candidate")
 BASE_KINDS = KINDS[:3]
@@ -89,22 +90,21 @@ def _random_looking(s: str) -> bool:
 def linked_spans(text: str, base: list[Span], scope: int = SCOPE) -> list[Span]:
     """Weak parts that complete a credential.
 
-    A random-looking string counts when both an identifier and an endpoint lie
-    in its scope. An identifier or an endpoint counts when a secret lies in
-    its scope: an assigned value, a long hexadecimal string or a random-looking
-    string that counts. Parts inside a sure find are not reported again.
+    A random-looking string counts when an access identifier, another
+    identifier or an endpoint lies in its scope. An identifier or an endpoint
+    counts when a secret lies in its scope: an assigned value, a long
+    hexadecimal string or a random-looking string that counts. Parts inside a sure find are not reported again.
     """
     sure = Intervals(base)
     names = [Span(*m.span(), "identifier") for m in IDENTIFIER.finditer(text) if not sure.meet(*m.span())]
     places = [Span(*m.span(), "endpoint") for m in ENDPOINT.finditer(text) if not sure.meet(*m.span())]
-    if not names and not places:
+    parts = Intervals(names + places + [s for s in base if s.kind == "access"])
+    if not parts.starts:
         return []
-    keys, doors = Intervals(names + [s for s in base if s.kind == "access"]), Intervals(places)
     taken = Intervals(base + names + places)
     around = lambda start, end: (start - scope, end + scope)
     secrets = [Span(*m.span(), "candidate") for m in RANDOM.finditer(text)
-               if keys.meet(*around(*m.span())) and doors.meet(*around(*m.span()))
-               and not taken.meet(*m.span()) and _random_looking(m[0])] if places else []
+               if parts.meet(*around(*m.span())) and not taken.meet(*m.span()) and _random_looking(m[0])]
     strong = Intervals([s for s in base if s.kind != "access"] + secrets)
     return secrets + [s for s in names + places if strong.meet(*around(s.start, s.end))]
 
