@@ -20,7 +20,8 @@ ROUNDS = 10
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
 DATE = r"(?<![\d./-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d)(?![\d/-]|\.\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
-PHONE = r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\d+])\+\d{1,3}[ .-]?\d{6,12}(?!\d)"
+PHONE = r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\d+])\+\d(?:(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?\d){6,14}(?!\d)"
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"  # calling codes of one, two and three digits
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 PERSONAL = "|".join(f"(?:{p})" for p in (EMAIL, DATE, ADDRESS, SOCIAL, PHONE, CARD))
@@ -79,9 +80,9 @@ def _card(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    """The country code stays; the national number (up to ten digits) changes."""
+    """The country code stays; the national number changes."""
     def other(number):
-        tail = F.least(F.lit(10), F.length(number) - F.when(found.startswith("+"), 1).otherwise(0))
+        tail = F.when(found.startswith("+"), F.length(number) - F.length(F.regexp_extract(number, COUNTRY, 0))).otherwise(10)
         return F.concat(F.substring(number, F.lit(1), F.length(number) - tail),
                         _permuted_digits(F.substring(number, F.length(number) - tail + 1, tail), key, "phone"))
     return _refilled(found, named(_digits(found), other))
