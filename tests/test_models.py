@@ -53,30 +53,56 @@ def test_projection_equals_numpy(spark):
         assert np.allclose(r.embedding, source[r.image_id] @ w.T + b, rtol=1e-5, atol=1e-5)
 
 
+def _embedded(blob, model):
+    """The photo's vector, or None where it cannot be decoded or cleaned."""
+    try:
+        img = codecs.decode_image(blob)
+    except codecs.ImageDecodeError:
+        return None
+    if min(K.letterbox_size(img.shape[1], img.shape[0])[:2]) < 1:
+        return None
+    return model(K.to_tensor(I.preset_raster(K.letterbox(img), "inference", {}))[None])[0].astype(np.float64)
+
+
 def test_upload_search_equals_brute_force(spark):
     d = data_dir("sf0.01")
     model = P.default_model()
-    corpus = [(r.image_id, np.asarray(r.embedding, dtype=np.float64)) for r in V.corpus(spark, d).collect()]
-    ids = [c[0] for c in corpus]
-    mat = np.stack([c[1] for c in corpus])
+    photos = I.scan_image_files(read_table(spark, d, "image_files")).select("path", "image_id", "content").collect()
+    corpus = [(p.path, p.image_id, v) for p in photos if (v := _embedded(p.content, model)) is not None]
+    mat = np.stack([c[2] for c in corpus])
     uploads = MD.upload_requests(read_table(spark, d, "search_requests")).collect()
     got = P.search_by_uploaded_image(spark, d).collect()
     answered = 0
     for u in uploads:
-        try:
-            img = codecs.decode_image(u.image)
-        except codecs.ImageDecodeError:
-            assert not [r for r in got if r.request_id == u.request_id]
+        mine = sorted((r for r in got if r.request_id == u.request_id), key=lambda r: r.rank)
+        q = _embedded(u.image, model)
+        if q is None:
+            assert not mine
             continue
-        q = model(K.to_tensor(K.resize_center_crop(img))[None])[0].astype(np.float64)
         dist = ((mat - q) ** 2).sum(axis=1)
-        want = sorted(range(len(ids)), key=lambda j: (dist[j], ids[j]))[:5]
-        mine = sorted((r for r in got if r.request_id == u.request_id), key=lambda r: r.rank)
-        assert [r.neighbor_id for r in mine] == [ids[j] for j in want]
+        assert [r.rank for r in mine] == [1, 2, 3, 4, 5]
+        assert np.allclose([r.distance for r in mine], np.sort(dist)[:5], atol=1e-5)
+        by_path = {c[0]: (c[1], x) for c, x in zip(corpus, dist)}
+        assert all(r.neighbor_id == by_path[r.neighbor_path][0] and abs(r.distance - by_path[r.neighbor_path][1]) < 1e-5 for r in mine)
         answered += 1
     assert answered > 0
 
 
+def test_an_uploaded_catalogue_photo_is_found_at_distance_zero(spark, workdir):
+    d = data_dir("sf0.001")
+    files, requests = read_table(spark, d, "image_files"), read_table(spark, d, "search_requests")
+    model = P.default_model()
+    known = [p for p in I.scan_image_files(files).select("path", "content").collect() if _embedded(p.content, model) is not None][:3]
+    uploads = spark.createDataFrame([(i, None, p.content) for i, p in enumerate(known)], "request_id long, query_image_id string, image binary")
+    files.write.parquet(f"{workdir}/image_files.parquet")
+    requests.limit(0).unionByName(uploads, allowMissingColumns=True).write.parquet(f"{workdir}/search_requests.parquet")
+    nearest = {r.request_id: r for r in P.search_by_uploaded_image(spark, workdir, out_dir=f"{workdir}/store").collect() if r.rank == 1}
+    content = {p.path: p.content for p in files.collect()}
+    for i, p in enumerate(known):
+        assert nearest[i].distance < 1e-6 and codecs.decode_image(content[nearest[i].neighbor_path]).tolist() == codecs.decode_image(p.content).tolist()
+    assert spark.read.parquet(f"{workdir}/store/photo_embeddings").columns == ["path", "embedding"]
+
+
 def test_head_training_reaches_held_out_accuracy(spark, workdir):
     metrics = P.train_category_classifier(spark, data_dir("sf0.1"), out_dir=workdir).orderBy("epoch").collect()
     assert [m.epoch for m in metrics] == list(range(1, 11))
