@@ -6,7 +6,8 @@ too many and too thin becomes one wildcard as well. Sibling branches whose
 shares of bad examples do not differ by more than chance are merged. A
 template is blocked when the smoothed share of good examples among its labelled
 pages is too low; templates with few or no labels lean on their host, and hosts
-on all pages.
+on all pages of hosts with as good or bad a name. The labels come from the
+pages themselves, so sections of one host can differ.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import lower_ascii
+from vitrine.llm.words import lower_ascii, named
 from vitrine.session import shared_root
 
 DEPTH = 4  # path segments that templates tell apart; what follows counts for its branch
@@ -27,7 +28,10 @@ STRENGTH = 5.0  # how many labelled pages the prior weighs
 MIN_PURITY = 0.5
 SURE = 2.0  # standard errors from which on a branch stands for itself
 
-# Words that sites name themselves with when they carry spam, gambling, adult content or ad traffic.
+MAX_MARKS = 0.05  # share of a page's text that may be marks
+MARKS = "#*$%|~^"
+
+# Words that sites and their sections name themselves with when they carry spam, gambling, adult content or ad traffic.
 BAD_WORDS = ("spam", "pills", "casino", "bets", "adult", "ads", "porn", "viagra", "payday", "warez")
 
 
@@ -67,10 +71,22 @@ def matching_rule(host_: Column, path_: Column, rules: Sequence[Rule] = RULES) -
 
 
 def bad_host(host_: Column) -> Column:
-    """A weak label: whether a word of the host's name is in ``BAD_WORDS``."""
+    """Whether a word of the host's name is in ``BAD_WORDS``."""
     return host_.rlike(rf"(?:^|[.-])(?:{'|'.join(BAD_WORDS)})(?:[.-]|$)")
 
 
+def junk_text(html: Column) -> Column:
+    """Whether more than ``MAX_MARKS`` of what a page shows are marks, without markup, scripts and entities."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", "")
+    return named(shown, lambda t: F.length(t) - F.length(F.translate(t, MARKS, "")) > MAX_MARKS * F.length(t))
+
+
+def bad_page(host_: Column, path_: Column, html: Column) -> Column:
+    """A weak label: whether the host's name or the path has a word of ``BAD_WORDS``, or the page shows junk."""
+    section = lower_ascii(path_).rlike(rf"[/._-](?:{'|'.join(BAD_WORDS)})(?:[/._-]|$)")
+    return bad_host(host_) | section | F.coalesce(junk_text(html), F.lit(False))
+
+
 def shape(path_: Column, depth: int = DEPTH) -> Column:
     """The first ``depth`` segments, with dates, numbers and long identifiers as wildcards."""
     segments = F.slice(F.filter(F.split(path_, "/"), lambda s: s != ""), 1, depth)
@@ -112,8 +128,9 @@ def template_verdicts(pages: DataFrame, depth: int = DEPTH, min_purity: float =
                 .withColumn("template", F.when(F.col("general").isNull(), F.col("template")).otherwise(
                     F.concat("parent", F.array("general"), F.slice("template", level + 2, depth))))
                 .select("host", "shape", "pages", "labelled", "bad", "template").checkpoint())
-    everywhere = tree.agg(F.sum("bad"), F.sum("labelled")).first()
-    overall = F.lit((everywhere[0] or 0) / max(1, everywhere[1] or 0))
+    suspicious = bad_host(F.col("host"))
+    shares = {r[0]: r[1] / max(1, r[2]) for r in tree.groupBy(suspicious).agg(F.sum("bad"), F.sum("labelled")).collect()}
+    overall = F.when(suspicious, shares.get(True, 0.0)).otherwise(shares.get(False, 0.0))
     hosts = tree.groupBy("host").agg(*counts).select("host", _rate("bad", "labelled", overall).alias("host_rate"))
     templates = (tree.groupBy("host", "template").agg(*counts).join(hosts, "host")
                  .select("host", "template", (1 - _rate("bad", "labelled", F.col("host_rate"))).alias("purity")))
@@ -122,19 +139,22 @@ def template_verdicts(pages: DataFrame, depth: int = DEPTH, min_purity: float =
                     (F.col("purity") < min_purity).alias("blocked")).checkpoint())
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, label=bad_host, depth: int = DEPTH,
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, label=bad_page, depth: int = DEPTH,
                min_purity: float = MIN_PURITY) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
 
     ``verdict`` is ``allow`` or ``block``: that of the longest rule that fits,
     else that of the page's template. ``label`` makes a page's label from its
-    host: true for bad, null for unknown. Null and relative URLs have an empty
+    host, path and ``html`` (null where ``pages`` lacks it): true for bad, null
+    for unknown. Null and relative URLs have an empty
     host and path, and are judged as the one host that they share. Repeated
     rows count and are judged each for itself. Other columns are not read.
     """
-    read = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    html = F.col("html") if "html" in pages.columns else F.lit(None).cast("string")
+    read = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), html.alias("html"))
     read = read.withColumn("shape", shape(F.col("path"), depth))
-    templates = template_verdicts(read.select("host", "shape", label(F.col("host")).alias("bad")), depth, min_purity)
+    labelled = read.select("host", "shape", label(F.col("host"), F.col("path"), F.col("html")).alias("bad"))
+    templates = template_verdicts(labelled, depth, min_purity)
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     return (read.join(templates, ["host", "shape"], "left").withColumn("_rule", rule)
             .select("page_id", "host", "path", F.col("_rule.rule").alias("rule"),
