@@ -37,10 +37,12 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
     found = minhash.near_duplicates(docs)
-    kept = found.filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    kept = found.filter("kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("group").alias("_group")).distinct()
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("_hash"))
-    # A row that is there twice is its own copy.
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    # Rows that are there twice or share an id, or lack one, can be copies of each other; texts outside all groups only of themselves.
+    alone = F.when(F.col("_group").isNull(), F.struct("_id", "_hash"))
+    return docs.join(kept, same).withColumn("_alone", alone).dropDuplicates(["_group", "_alone"]).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

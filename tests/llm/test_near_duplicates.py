@@ -116,3 +116,14 @@ def test_pipeline_stages(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(20))
     redacted = {r.doc_id: r for r in corpus_pipeline.redact_secrets(spark, docs, "").collect()}
     assert "0a1b2c" not in redacted[22].text and redacted[22].n_chars == len(redacted[22].text) and redacted[3].text == good[3]
+
+
+def test_different_texts_without_an_id_or_with_the_same_one_all_stay(spark):
+    # Made-up documents: two texts, each there twice or with one word changed.
+    one, other = (" ".join(f"{w}{i}" for i in range(200)) for w in ("north", "south"))
+    near = one.replace("north199", "west")
+    rows = [(None, one), (None, one), (None, near), (None, other), (7, "a b c d e f g h"), (7, "p q r s t u v w"), (None, "x"), (None, "y"), (None, "x")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    texts = sorted(r["text"] if r["text"] != near else one for r in kept.collect())
+    assert kept.columns == ["doc_id", "text"]
+    assert texts == sorted([one, other, "a b c d e f g h", "p q r s t u v w", "x", "y"])

@@ -145,14 +145,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT,
                     bands: int = BANDS, band_width: int = BAND_WIDTH) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``, ``kept``.
+    """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``, ``kept``, ``group``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the
     document's own included; ``kept`` says whether it is the document itself.
     Texts that are null or without words have no shingles and link with
     nothing. Rows without a ``doc_id`` take part: they belong to their
-    component, and are kept only where it has no numbered document. Repeated rows each
-    give a row. Other columns of ``docs`` are not read.
+    component, and are kept only where it has no numbered document. ``group``
+    numbers the components, also those without any ``doc_id``, and is null for
+    texts without shingles. Repeated rows each give a row. Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -214,8 +215,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
 
     placed = nodes.join(found, "node", "left").select("set_id", "smallest", F.coalesce("component", "node").alias("component"))
     lowest = placed.groupBy("component").agg(F.min("smallest").alias("lowest"))
-    component_of = placed.join(lowest, "component").select("set_id", "lowest", F.lit(True).alias("placed")).checkpoint()
+    component_of = placed.join(lowest, "component").select("set_id", "lowest", F.col("component").alias("group"), F.lit(True).alias("placed")).checkpoint()
     component = F.when(F.col("placed"), F.col("lowest")).otherwise(F.col("doc_id"))
     return (rows.drop("bands", "parity").join(component_of, "set_id", "left")
             .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
-                    F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
+                    F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"), "group"))
