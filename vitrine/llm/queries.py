@@ -11,11 +11,13 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.llm import (backoff_lm, byte_bpe, byte_cnn, minhash, packing, pseudonyms, quality_rules, secret_links,
-                         url_templates, vector_dedup)
+from vitrine.llm import (backoff_lm, byte_bpe, byte_cnn, minhash, packing, pseudonyms, quality_rules, resampling, secret_links,
+                         token_alignment, url_templates, vector_dedup)
 from vitrine.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 PSEUDONYM_KEY = "spark.vitrine.pseudonymKey"
 
 
@@ -82,3 +84,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials found in every document."""
     return secret_links.document_secrets(_table(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of all documents that is most like the benchmark's texts, drawn by importance; the others have no rank."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary line up in every document.
+
+    ``tokenizer_dir`` holds both files; the default is the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_LEVEL_FILE), encoding="utf-8") as byte_level, \
+            open(os.path.join(folder, PIECE_MODEL_FILE), "rb") as piece_model:
+        return token_alignment.align_documents(_table(spark, data_dir, "documents"), byte_level.read(), piece_model.read())
