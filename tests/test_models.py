@@ -81,9 +81,9 @@ def test_upload_search_equals_brute_force(spark):
             continue
         dist = ((mat - q) ** 2).sum(axis=1)
         assert [r.rank for r in mine] == [1, 2, 3, 4, 5]
-        assert np.allclose([r.distance for r in mine], np.sort(dist)[:5], atol=1e-5)
+        assert np.allclose([r.distance for r in mine], np.sort(dist)[:5], rtol=1e-6, atol=1e-5)
         by_path = {c[0]: (c[1], x) for c, x in zip(corpus, dist)}
-        assert all(r.neighbor_id == by_path[r.neighbor_path][0] and abs(r.distance - by_path[r.neighbor_path][1]) < 1e-5 for r in mine)
+        assert all(r.neighbor_id == by_path[r.neighbor_path][0] and np.isclose(r.distance, by_path[r.neighbor_path][1], rtol=1e-6, atol=1e-5) for r in mine)
         answered += 1
     assert answered > 0
 

@@ -27,13 +27,15 @@ def cast_text_columns(df: DataFrame, columns: tuple[str, ...] = TEXT_COLUMNS) ->
     return df.withColumns({c: F.col(c).cast("string") for c in columns if c in df.columns})
 
 
-def drop_incomplete_rows(df: DataFrame, columns: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
-    """Drop rows with a missing value (NULL or a missing-value token) in any of ``columns``."""
-    present = [c for c in columns if c in df.columns]
-    keep = F.lit(True)
-    for c in present:
-        keep = keep & ~is_missing(c)
-    return df.filter(keep)
+def drop_incomplete_rows(df: DataFrame, columns: tuple[str, ...] = REQUIRED_COLUMNS, present: Column | None = None) -> DataFrame:
+    """Drop rows with a missing value (NULL or a missing-value token) in any of ``columns``.
+
+    ``present``, an array of names, says which columns a row's source has; the others cannot be missing from it.
+    """
+    for c in [c for c in columns if c in df.columns]:
+        missing = is_missing(c) if present is None else is_missing(c) & F.array_contains(present, c)
+        df = df.filter(~missing)
+    return df
 
 
 def rejection_reason(price_value: Column) -> Column:
@@ -66,6 +68,21 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_exports(records: DataFrame, present: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean listing rows from raw exports whose files differ in their columns.
+
+    ``present`` names the array column that says which columns a record's file
+    has. A listing column that the file lacks drops no row and is null; records with none of
+    the listing columns are no listings. Returns ``extra`` and the listing columns, ``price`` as a double.
+    """
+    has = lambda c: F.array_contains(present, c)
+    rows = cast_text_columns(drop_index_column(records))
+    rows = rows.withColumns({c: F.lit(None).cast("string") for c in REQUIRED_COLUMNS if c not in rows.columns})
+    rows = drop_incomplete_rows(rows.filter(F.arrays_overlap(present, F.array(*map(F.lit, REQUIRED_COLUMNS)))), present=F.col(present))
+    priced = rows.withColumn("price", parse_price("price")).filter(F.col("price").isNotNull() | ~has("price"))
+    return priced.select(*extra, *REQUIRED_COLUMNS)
+
+
 def rejected_listings(raw: DataFrame) -> DataFrame:
     """The rows cleaning drops, each with the first reason it fails."""
     return (

@@ -12,16 +12,19 @@ splits with the same code that evaluates stored checkpoints.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators.heads import cross_entropy, logits_with, predicted_label
 from vitrine.operators.sampling import stratified_split
-from vitrine.session import shared_root
+from vitrine.session import shared_root, ship_package
+from vitrine.sources.sinks import saved_rows
 
 CHECKPOINT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -98,6 +101,26 @@ def save_metrics(examples: DataFrame, run_id: str, epoch: int, weights: np.ndarr
     return row
 
 
+def head_features(examples: DataFrame) -> DataFrame:
+    """What the solver reads: the head's inputs max(embedding, 0) as ``features``, and ``label``."""
+    from pyspark.ml.functions import array_to_vector
+
+    return examples.select(array_to_vector(F.transform("embedding", lambda x: F.greatest(x, F.lit(0.0)))).alias("features"),
+                           F.col("label").cast("double").alias("label"))
+
+
+def fit_epoch(train: DataFrame, layers: list[int], weights: np.ndarray | None, config: HeadConfig) -> np.ndarray:
+    """One epoch of ``config.iterations_per_epoch`` solver steps from ``weights`` (None: a seeded start); the new weights."""
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.linalg import Vectors
+
+    mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=config.iterations_per_epoch, seed=config.seed,
+                                         blockSize=config.block_size, solver=config.solver, stepSize=config.step_size)
+    if weights is not None:
+        mlp.setInitialWeights(Vectors.dense(weights))
+    return mlp.fit(train).weights.toArray()
+
+
 def train_head(examples: DataFrame, classes: int, names: dict[int, str], out_dir: str,
                config: HeadConfig | None = None, run_id: str | None = None,
                start: tuple[int, np.ndarray, np.ndarray] | None = None) -> DataFrame:
@@ -109,9 +132,6 @@ def train_head(examples: DataFrame, classes: int, names: dict[int, str], out_dir
     ``<out_dir>/dictionary``. ``start`` = (epoch, weights, bias) resumes a
     stopped run after that epoch. Returns the metrics of the epochs trained.
     """
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
-    from pyspark.ml.functions import array_to_vector
-
     config = config or HeadConfig()
     spark = examples.sparkSession
     run_id = run_id or new_run_id()
@@ -120,9 +140,7 @@ def train_head(examples: DataFrame, classes: int, names: dict[int, str], out_dir
     shared_root(spark)
     examples = examples.checkpoint()
     width = int(examples.select(F.size("embedding")).first()[0])
-    train = (examples.filter(F.col("split") == "train")
-             .select(array_to_vector(F.transform("embedding", lambda x: F.greatest(x, F.lit(0.0))))
-                     .alias("features"), F.col("label").cast("double").alias("label")))
+    train = head_features(examples.filter(F.col("split") == "train"))
     (spark.createDataFrame(sorted(names.items()), "labels int, root_category string")
      .write.mode("overwrite").parquet(f"{run_dir}/dictionary"))
 
@@ -132,14 +150,7 @@ def train_head(examples: DataFrame, classes: int, names: dict[int, str], out_dir
         weights = pack_weights(start[1], start[2])
     history = []
     for epoch in range(first_epoch, config.epochs + 1):
-        mlp = MultilayerPerceptronClassifier(layers=[width, classes], maxIter=config.iterations_per_epoch,
-                                             seed=config.seed, blockSize=config.block_size,
-                                             solver=config.solver, stepSize=config.step_size)
-        if weights is not None:
-            from pyspark.ml.linalg import Vectors
-            mlp.setInitialWeights(Vectors.dense(weights))
-        model = mlp.fit(train)
-        weights = model.weights.toArray()
+        weights = fit_epoch(train, [width, classes], weights, config)
         w, b = unpack_weights(weights, width, classes)
         heads = checkpoint_rows(spark, run_id, epoch, w, b, names)
         heads.write.mode("append").partitionBy("epoch").parquet(f"{run_dir}/checkpoints")
@@ -156,5 +167,71 @@ def labelled_examples(labelled: DataFrame, corpus: DataFrame, dictionary: DataFr
     """
     rows = (labelled.join(dictionary, "root_category")
             .select("image_id", F.col("labels").alias("label"))
-            .join(corpus, "image_id"))
-    return stratified_split(rows, "label", seed, key_cols=["image_id"])
+            .join(corpus.select("image_id"), "image_id", "left_semi"))
+    # Only ids go through the sort that the split needs; the vectors join them afterwards.
+    split = stratified_split(rows, "label", seed, key_cols=["image_id"])
+    return split.join(corpus, "image_id").select("image_id", "embedding", "label", "split")
+
+
+def split_scores(examples: DataFrame, weights: np.ndarray, bias: np.ndarray) -> DataFrame:
+    """``(split, images, loss, accuracy)`` of a head: mean cross-entropy and share of right labels.
+
+    Each task adds up its own rows, so labels and splits travel with the vectors and nothing is joined.
+    """
+    ship_package(examples.sparkSession)
+    shared = examples.sparkSession.sparkContext.broadcast((weights.T.copy(), bias))
+
+    def add_up(batches):
+        w, b = shared.value
+        for rows in batches:
+            if rows.empty:
+                continue
+            label = rows["label"].to_numpy()
+            z = np.maximum(np.stack(rows["embedding"]).astype(np.float64), 0.0) @ w + b
+            top = z.max(axis=1)
+            loss = np.log(np.exp(z - top[:, None]).sum(axis=1)) + (top - z[np.arange(len(z)), label])
+            yield (pd.DataFrame({"split": rows["split"], "images": 1, "loss": loss, "correct": (z.argmax(axis=1) == label).astype(np.int64)})
+                   .groupby("split", as_index=False).sum())
+    sums = examples.select("split", "label", "embedding").mapInPandas(add_up, "split string, images long, loss double, correct long")
+    total = lambda c: F.sum(c) / F.sum("images")
+    return sums.groupBy("split").agg(F.sum("images").alias("images"), total("loss").alias("loss"), total("correct").alias("accuracy"))
+
+
+RUN_METRICS = "epoch int, split string, images long, loss double, accuracy double, head string"
+
+
+def continue_run(run_dir: str, examples: DataFrame, classes: int, epochs: int, until: int | None = None,
+                 config: HeadConfig | None = None) -> DataFrame:
+    """Train a run up to epoch ``until`` (default: all ``epochs``) from wherever it stands, and return its metrics.
+
+    Each epoch saves its head in a folder of its own below ``run_dir/heads``
+    and then adds its rows to ``run_dir/metrics`` in one file, naming that folder. The file
+    makes the epoch count: a run that stopped earlier trains that epoch again, one
+    that has the file never does. The last epoch's head is also scored on the test split, which
+    training does not see. A split without images has null figures.
+    """
+    config = config or HeadConfig()
+    spark = examples.sparkSession
+    saved = [r for r in saved_rows(spark, f"{run_dir}/metrics", RUN_METRICS, ["epoch", "head"])]
+    done, head = max(saved, default=(0, None))
+    last = min(until or epochs, epochs)
+    if done < last:
+        width = int((examples.select(F.size("embedding")).first() or [0])[0])
+        train = head_features(examples.filter(F.col("split") == "train"))
+        learns = not train.isEmpty()
+        weights = None
+        if head:
+            rows = spark.read.parquet(f"{run_dir}/heads/{head}").orderBy("label").collect()
+            weights = pack_weights(np.array([r["weights"] for r in rows]), np.array([r["bias"] for r in rows]))
+    for epoch in range(done + 1, last + 1):
+        weights = fit_epoch(train, [width, classes], weights, config) if learns else np.zeros((width + 1) * classes)
+        w, b = unpack_weights(weights, width, classes)
+        head = f"epoch-{epoch:03d}-{uuid.uuid4().hex[:8]}"
+        (spark.createDataFrame([(k, w[k].tolist(), float(b[k])) for k in range(classes)], "label int, weights array<double>, bias double")
+         .write.parquet(f"{run_dir}/heads/{head}"))
+        scored = {r["split"]: r for r in split_scores(examples, w, b).collect()}
+        splits = ["train", "val"] + ["test"] * (epoch == epochs)
+        rows = [(epoch, s, *(scored[s][c] if s in scored else none for c, none in (("images", 0), ("loss", None), ("accuracy", None))), head)
+                for s in splits]
+        spark.createDataFrame(rows, RUN_METRICS).coalesce(1).write.mode("append").parquet(f"{run_dir}/metrics")
+    return spark.read.schema(RUN_METRICS).parquet(f"{run_dir}/metrics")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import images as I
+from vitrine.operators.camera import letterbox_photos
 from vitrine.plans import _sql
 from vitrine.plans.listings import training
 from vitrine.session import scratch_path
@@ -149,3 +150,15 @@ def duplicate_photo_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_photo_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned 256-pixel square as PNG file bytes under its original file name."""
     return I.cleaned_photo_files(files(spark, data_dir))
+
+
+def clean_camera_photos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every photo that phones uploaded as a 256-pixel RGB square letterboxed on black.
+
+    The table ``camera_photos`` under ``out_dir`` keeps the squares under their
+    original file names, and in its partition ``outcome=failed`` the files that failed with their reason.
+    """
+    path = f"{(out_dir or scratch_path(spark, 'camera-photos')).rstrip('/')}/camera_photos"
+    squares = letterbox_photos(read_table(spark, data_dir, "camera_photos"))
+    table = sinks.replace_table(squares.withColumn("outcome", F.when(F.col("reason").isNull(), "cleaned").otherwise("failed")), path, ["outcome"])
+    return table.filter("outcome = 'cleaned'").select("path", "image_id", "width", "height", "data")

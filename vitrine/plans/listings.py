@@ -12,7 +12,7 @@ from vitrine.operators import sampling as S
 from vitrine.plans import _sql
 from vitrine.session import scratch_path
 from vitrine.sources import sinks
-from vitrine.sources.csv import read_csv, write_csv
+from vitrine.sources.csv import HEADER, read_csv, read_csv_files, write_csv
 from vitrine.sources.tables import LISTINGS, read_table
 
 SEED = 42
@@ -60,6 +60,21 @@ def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return sinks.replace_table(cleaned(spark, data_dir), _out(spark, out_dir, "clean_listings"))
 
 
+def exported_listings(exports: DataFrame) -> DataFrame:
+    """Clean rows of raw CSV exports ``(file_name, content)``, each with the name of its file."""
+    return C.clean_exports(read_csv_files(exports), HEADER, ("file_name",))
+
+
+def ingest_listing_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All raw CSV exports of the site as one clean listing table, whatever columns each file has and in what order.
+
+    Writes the table under ``out_dir``, replacing the previous one.
+    """
+    rows = exported_listings(read_table(spark, data_dir, "listing_exports")).select(
+        "file_name", "id", "product_name", "category", "product_description", "price", "location")
+    return sinks.replace_table(rows, _out(spark, out_dir, "exported_listings"))
+
+
 REJECTED_LISTINGS_SQL = f"""
 SELECT row_idx, reason FROM (
   SELECT row_idx, CASE

@@ -62,12 +62,17 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def saved_values(spark: SparkSession, path: str, schema: StructType, column: str) -> list:
-    """The distinct values of ``column`` in the Parquet table at ``path``; none where there is no table yet."""
+def saved_rows(spark: SparkSession, path: str, schema: StructType | str, columns: list[str]) -> list:
+    """The distinct values of ``columns`` in the small Parquet table at ``path``; none where there is no table yet."""
     fs, folder = _fs(spark, path)
     if not fs.exists(folder):
         return []
-    return [r[0] for r in spark.read.schema(schema).parquet(path).select(column).distinct().collect()]
+    return spark.read.schema(schema).parquet(path).select(*columns).distinct().collect()
+
+
+def saved_values(spark: SparkSession, path: str, schema: StructType, column: str) -> list:
+    """The distinct values of ``column`` in the Parquet table at ``path``; none where there is no table yet."""
+    return [r[0] for r in saved_rows(spark, path, schema, [column])]
 
 
 def snapshots(spark: SparkSession, root: str) -> list[int]:
@@ -91,10 +96,10 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root.rstrip('/')}/{_SNAPSHOT}{versions[-1]:06d}")
 
 
-def write_snapshot(df: DataFrame, root: str) -> DataFrame:
+def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the next snapshot of the table at ``root`` and return it."""
     versions = snapshots(df.sparkSession, root)
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{root.rstrip('/')}/{_SNAPSHOT}{nxt:06d}"
-    df.write.mode("overwrite").parquet(path)
+    _writer(df, "overwrite", partition_by, False).parquet(path)
     return df.sparkSession.read.parquet(path)

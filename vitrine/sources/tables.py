@@ -70,6 +70,20 @@ HEAD_CHECKPOINTS = T.StructType([
     T.StructField("bias", T.FloatType()),
 ])
 
+LISTING_EXPORTS = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("exported_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+INTERACTIONS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("happened_at", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("listing_id", T.StringType()),
+    T.StructField("action", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "listings": LISTINGS,
     "product_images": PRODUCT_IMAGES,
@@ -78,6 +92,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "train_events": TRAIN_EVENTS,
     "search_requests": SEARCH_REQUESTS,
     "head_checkpoints": HEAD_CHECKPOINTS,
+    "listing_exports": LISTING_EXPORTS,
+    "camera_photos": IMAGE_FILES,
+    "interactions": INTERACTIONS,
 }
 
 
