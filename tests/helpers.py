@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("listings", "product_images", "image_files", "embedding_store", "train_events",
-          "search_requests", "head_checkpoints")
+          "search_requests", "head_checkpoints", "listing_exports", "camera_photos", "interactions")
 
 
 def data_dir(scale: str) -> str:
