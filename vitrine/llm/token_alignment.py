@@ -27,8 +27,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from vitrine.session import scratch_path, ship_package
 
-BLOCK_BYTES = 4 << 20  # text of one block
-MAX_KNOWN = 400_000  # encoded stretches that a process remembers
+BLOCK_BYTES = 2 << 20  # text of one block
+ALIGNED_BYTES = 1 << 19  # text that is aligned at once
+MAX_KNOWN = 250_000  # encoded stretches that a process remembers
 
 # A space between two characters that are not white space begins a token in both tokenizers.
 _SPACE_RUN = re.compile(r"\s\s")
@@ -147,7 +148,7 @@ def align(encoder: Encoder, texts: list[str | None]) -> dict[str, np.ndarray | l
     """Groups and links of a batch of texts.
 
     ``n_a``, ``n_b``, ``n_groups``, ``n_links`` and ``digest`` have a value
-    for each text. ``link_a`` and ``link_b`` are the linked ids, text after text.
+    for each text. ``links`` are the linked ids, A's in the upper 32 bits, text after text.
     """
     packed_a, packed_b = encoder.encode(texts)
     a, b = (np.frombuffer(b"".join(p), dtype="<u4").astype(np.int64) for p in (packed_a, packed_b))
@@ -178,7 +179,7 @@ def align(encoder: Encoder, texts: list[str | None]) -> dict[str, np.ndarray | l
     link_doc = np.concatenate([doc_a, doc_b[only_b]])
     in_order = np.argsort(link_doc, kind="stable")
     return {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_a + n_b - n_groups, "digest": digests,
-            "link_a": np.concatenate([a, a[with_b]])[in_order], "link_b": np.concatenate([b[with_a], b[only_b]])[in_order]}
+            "links": np.concatenate([a << 32 | b[with_a], a[with_b] << 32 | b[only_b]])[in_order]}
 
 
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -192,28 +193,29 @@ def _encoder(sent) -> Encoder:
     return _encoders[key]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str | None]]]:
-    ids, texts, size = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(*batch.columns):
-            text = text.as_py()
-            if texts and size + len(text or "") > BLOCK_BYTES:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-            ids.append(doc_id.as_py())
-            texts.append(text)
-            size += len(text or "")
-    if texts:
-        yield ids, texts
+def _runs(rows: Iterator[tuple], limit: int) -> Iterator[list[tuple]]:
+    """``rows``, which end with a text, in runs of limited text."""
+    run, size = [], 0
+    for row in rows:
+        if run and size + len(row[-1] or "") > limit:
+            yield run
+            run, size = [], 0
+        run.append(row)
+        size += len(row[-1] or "")
+    if run:
+        yield run
 
 
 def _align_blocks(sent, id_type: pa.DataType):
     """Aligns blocks. A block gives a row for each document, whose links are numbers of id pairs, and one row with its different pairs."""
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(sent)
-        for ids, texts in _blocks(batches):
-            found = align(encoder, texts)
-            pairs = found["link_a"] << 32 | found["link_b"]
+        rows = ((doc_id.as_py(), text.as_py()) for batch in batches for doc_id, text in zip(*batch.columns))
+        for run in _runs(rows, BLOCK_BYTES):
+            ids = [doc_id for doc_id, _ in run]
+            aligned = [align(encoder, [text for _, text in part]) for part in _runs(run, ALIGNED_BYTES)]
+            found = {name: np.concatenate([part[name] for part in aligned]) for name in aligned[0]}
+            pairs = found["links"]
             docs = np.repeat(np.arange(len(ids)), found["n_links"])
             order = np.argsort(pairs, kind="stable")  # a pair's documents stay in order
             pairs, docs = pairs[order], docs[order]
