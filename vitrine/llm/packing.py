@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ SHARD_PIECES = 100_000  # bounds a task's memory; bins left open at a shard's en
 # Attention over a sequence costs as much as the rest of the model at this length.
 ATTENTION_LENGTH = 32_768
 
-_PACKED = "sequence_id long, sequence_length int, position int, doc_id long, start long, n_tokens int"
+_PACKED = "sequence_id long, sequence_length int, position int, doc_id {}, start long, n_tokens int"
 
 
 def byte_tokens(text: Column) -> Column:
@@ -75,20 +75,20 @@ def pack(lengths: np.ndarray, permitted: Sequence[int]) -> tuple[np.ndarray, np.
 
 
 def _pack_shards(permitted: Sequence[int]):
-    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = [b for b in batches if len(b)]
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = [b for b in batches if b.num_rows]
         if not pieces:
             return
-        shard = pd.concat(pieces, ignore_index=True)
         # A full order: a repeated task packs the same way.
-        shard = shard.sort_values(["n_tokens", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
+        shard = pa.Table.from_batches(pieces).sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
         bins, sizes = pack(shard["n_tokens"].to_numpy(), permitted)
-        shard["bin"] = bins
-        shard["position"] = shard.groupby("bin").cumcount()
-        out = pd.DataFrame({
-            "sequence_id": shard["shard"].astype("int64") * (1 << 32) + bins, "sequence_length": sizes[bins],
-            "position": shard["position"], "doc_id": shard["doc_id"], "start": shard["start"], "n_tokens": shard["n_tokens"]})
-        yield out.sort_values(["sequence_id", "position"])
+        order = np.argsort(bins, kind="stable")
+        shard, bins = shard.take(order), bins[order]
+        position = np.arange(len(bins)) - np.searchsorted(bins, bins)
+        # Ids stay Arrow values: they may be null, or larger than a float can tell apart.
+        yield from pa.table({
+            "sequence_id": shard["shard"].to_numpy().astype(np.int64) * (1 << 32) + bins, "sequence_length": sizes[bins].astype(np.int32),
+            "position": position.astype(np.int32), "doc_id": shard["doc_id"], "start": shard["start"], "n_tokens": shard["n_tokens"]}).to_batches()
     return kernel
 
 
@@ -113,4 +113,4 @@ def pack_documents(docs: DataFrame, n_tokens: Column | None = None, lengths: Seq
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
     # Dealt in turn, not by a key: no document or length can overload a shard.
     dealt = pieces.repartition(shards).withColumn("shard", F.spark_partition_id())
-    return dealt.mapInPandas(_pack_shards(lengths), _PACKED)
+    return dealt.mapInArrow(_pack_shards(lengths), _PACKED.format(docs.schema["doc_id"].dataType.simpleString()))
