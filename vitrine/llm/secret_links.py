@@ -26,6 +26,7 @@ from vitrine.session import ship_package
 
 SCOPE = 300  # characters on either side of a secret in which its other parts may lie
 MIN_ENTROPY = 3.5  # bits a character of a random-looking string
+MIN_CHANGES = 0.25  # share of its places where small letters, capitals and digits meet; paths and hyphenated words have few
 
 _ANY_CASE = re.IGNORECASE | re.ASCII
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", _ANY_CASE)
@@ -35,9 +36,12 @@ NAMES = ("passw", "secret", "token", "apikey", "api_key")  # one of them is in e
 
 # Weak parts.
 IDENTIFIER = re.compile(r"""(?:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""", _ANY_CASE)
-ENDPOINT = re.compile(r"""(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3|ftp|ssh)://[^\s"'<>]{4,}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?([\w.-]{4,})""", _ANY_CASE)
+# A plain web link opens nothing; one with a password in it does.
+ENDPOINT = re.compile(r"""https?://[^\s"'<>/@:]+:[^\s"'<>/@]+@[^\s"'<>]{3,}|(?:postgres(?:ql)?|mysql|mongodb|redis|amqp|s3|ftp|ssh)://[^\s"'<>]{4,}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?([\w.-]{4,})""", _ANY_CASE)
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 
+_CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])")
+
 KINDS = ("assign", "access", "hex", "identifier", "endpoint", "candidate")
 BASE_KINDS = KINDS[:3]
 
@@ -83,6 +87,8 @@ def _order(span: Span) -> tuple[int, int, int]:
 def _random_looking(s: str) -> bool:
     if not (re.search(r"\d", s) and re.search(r"[A-Za-z]", s)):
         return False
+    if len(_CHANGE.findall(s)) < MIN_CHANGES * len(s):
+        return False
     counts = Counter(s).values()
     return -sum(c / len(s) * math.log2(c / len(s)) for c in counts) >= MIN_ENTROPY
 
