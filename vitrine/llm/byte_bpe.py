@@ -75,7 +75,7 @@ class Codec:
         self.known: dict[str, bytes] = {}
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
                   if t[:i] in ranks and t[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
         self._table("merges", dict(zip(("a", "b", "merged"), np.array(merges, dtype=np.int64).reshape(-1, 3).T)))
         self._table("vocabulary", {"id": np.array(list(ranks.values()), dtype=np.int32),
                                    "bytes": [t.decode("latin-1") for t in ranks]})
@@ -192,7 +192,11 @@ def codec_columns(spark: SparkSession, ranks: dict[bytes, int], pattern: str = P
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
-    """One row per document: number of tokens, and SHA-256 of its packed ids and of the bytes they decode to."""
+    """One row per document: number of tokens, and SHA-256 of its packed ids and of the bytes they decode to.
+
+    Null and empty texts have no tokens and the digests of nothing. Repeated
+    rows give a row each. Whole texts are encoded; an unbroken run of letters takes time with the square of its length.
+    """
     encode, decode = codec_columns(docs.sparkSession, ranks, pattern)
     coded = docs.select("doc_id", encode("text").alias("ids")).select("doc_id", "ids", decode("ids").alias("decoded"))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
