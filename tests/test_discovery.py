@@ -2,8 +2,11 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.helpers import assert_matches_sql
 from vitrine.operators import recommend, text_search
+from vitrine.operators.visits import visits
 from vitrine.plans import discovery as P
 
 
@@ -33,3 +36,16 @@ def test_heavy_users_are_split_without_losing_a_pair(spark, monkeypatch):
     pairs = {(r.candidate, r.item): r.users for r in recommend.shared_by_users(has).collect()}
     assert pairs == {(x, y): 1 + (x < 4 and y < 4) for x in range(20) for y in range(20) if x != y}
     assert has.count() == 25 and recommend.shared_by_users(has.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_visits_match_sql(spark, scale):
+    assert len(assert_matches_sql(spark, P.shopper_visits, P.SHOPPER_VISITS_SQL, scale))
+
+
+def test_visits_join_across_midnight_and_end_after_the_pause(spark):
+    times = ["2026-09-01 23:50:00", "2026-09-02 00:20:00", "2026-09-02 00:50:00.000001", "2026-09-02 00:50:00.000001"]
+    rows = [(i, t, 1, None if i == 0 else "x") for i, t in enumerate(times)] + [(9, times[0], None, "x")]
+    events = spark.createDataFrame(rows, "event_id long, happened_at string, user_id long, listing_id string")
+    found = visits(events.withColumn("happened_at", F.to_timestamp("happened_at"))).orderBy("started_at").collect()
+    assert [(r.interactions, r.listings) for r in found] == [(2, 1), (2, 1)]

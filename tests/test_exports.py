@@ -1,6 +1,7 @@
 """Raw CSV exports: any column order, index columns, missing columns, line breaks inside values."""
 
 import csv
+import datetime as dt
 import io
 
 import pytest
@@ -67,3 +68,26 @@ def test_odd_files(spark):
 
 def test_no_exports(spark):
     assert P.exported_listings(read_table(spark, data_dir("sf0.01"), "listing_exports").limit(0)).count() == 0
+
+
+def _file(name, day, text):
+    return name, dt.datetime(2026, 9, day), bytearray(text.encode())
+
+
+# Made-up exports: a price change, a file without prices, a listing that is missing once, one that appears twice.
+HISTORY = [
+    _file("a.csv", 1, "id,product_name,category,product_description,price,location\n1,lamp,c,d,5,L\n2,desk,c,d,9,L\n1,lamp,c,d,6,L\n"),
+    _file("b.csv", 2, "id,product_name,category,product_description,location\n1,lamp,c,d,L\n"),
+    _file("c.csv", 3, "price,id,product_name,category,product_description,location\n7,1,lamp,c,d,L\nFree,2,desk,c,d,L\n"),
+    _file("d.csv", 3, "price,id,product_name,category,product_description,location\n8,1,lamp,c,d,L\n"),
+    _file("e.csv", 4, "price,id,product_name,category,product_description,location\n8,1,lamp,c,d,L\n3,3,cup,c,d,L\n"),
+]
+
+
+@pytest.mark.parametrize("deliveries", [[[0, 1, 2, 3, 4]], [[4, 2], [3, 4, 0], [1, 1]]])
+def test_history_is_the_same_in_any_order_of_arrival(spark, workdir, deliveries):
+    for numbers in deliveries:
+        frame = spark.createDataFrame([HISTORY[i] for i in numbers], "file_name string, exported_at timestamp, content binary")
+        history = P.update_listing_history(frame, workdir)
+    rows = sorted((r.id, r.price, r.valid_from.day, r.valid_to and r.valid_to.day) for r in history.collect())
+    assert rows == [("1", 6.0, 1, 3), ("1", 8.0, 3, None), ("2", 9.0, 1, None), ("3", 3.0, 4, None)]

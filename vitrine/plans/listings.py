@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators import history as HI
 from vitrine.operators import labels as L
 from vitrine.operators import listings as C
 from vitrine.operators import sampling as S
 from vitrine.plans import _sql
 from vitrine.session import scratch_path
 from vitrine.sources import sinks
-from vitrine.sources.csv import HEADER, read_csv, read_csv_files, write_csv
+from vitrine.sources.csv import HEADER, POSITION, read_csv, read_csv_files, write_csv
 from vitrine.sources.tables import LISTINGS, read_table
 
 SEED = 42
@@ -75,6 +76,24 @@ def ingest_listing_exports(spark: SparkSession, data_dir: str, out_dir: str | No
     return sinks.replace_table(rows, _out(spark, out_dir, "exported_listings"))
 
 
+def update_listing_history(exports: DataFrame, table: str) -> DataFrame:
+    """Add raw exports ``(file_name, exported_at, content)`` to the listing history at ``table`` and return it.
+
+    ``table`` keeps what each export said about each listing (``observations``)
+    and the versions that follow from it (``versions``); both gain a snapshot. Exports may arrive in any order, late or twice: the versions of
+    all listings that they name are worked out anew.
+    """
+    spark = exports.sparkSession
+    records = C.clean_exports(read_csv_files(exports), HEADER, ("file_name", HEADER, POSITION)).withColumnRenamed(POSITION, "position")
+    times = exports.select("file_name", "exported_at").distinct()
+    arrived = HI.observed(records.join(times, "file_name"), HEADER).checkpoint()
+    before = sinks.read_current(spark, f"{table}/observations")
+    merged = arrived if before is None else HI.latest(before.unionByName(arrived))
+    observations = sinks.write_snapshot(merged, f"{table}/observations")
+    history = HI.update_history(sinks.read_current(spark, f"{table}/versions"), observations, arrived)
+    return sinks.write_snapshot(history, f"{table}/versions")
+
+
 REJECTED_LISTINGS_SQL = f"""
 SELECT row_idx, reason FROM (
   SELECT row_idx, CASE

@@ -44,6 +44,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 HEADER = "_header"
+POSITION = "_position"
 INDEX_COLUMN = "_c0"  # what a column with a blank header is called
 
 
@@ -54,7 +55,7 @@ def read_csv_files(files: DataFrame, name: str = "file_name", content: str = "co
     LF. The files may have different columns in any order. Returns ``name``, every column that
     any of the files has, as text, and ``_header``, the names of the columns that the record's own file
     has; its other columns are null. Empty fields are null or empty text.
-    Columns called like ``name`` or ``_header`` are left out.
+    ``_position`` ascends with the records of a file. Columns called like one of these are left out.
 
     The bytes are written to the shared folder as files, one folder per header line, so
     that Spark's CSV reader takes them in parallel: a task reads one file at a time.
@@ -74,9 +75,10 @@ def read_csv_files(files: DataFrame, name: str = "file_name", content: str = "co
     layouts = (layouts.withColumn("titles", titles)
                .select(F.sha1("line").alias("_layout"), F.slice(named, F.lit(1), F.size(F.split("line", ","))).alias(HEADER)))
     # One short name for each different column.
-    names = [r[0] for r in layouts.select(F.explode(HEADER)).distinct().orderBy("col").collect() if r[0] not in (name, HEADER)]
+    names = [r[0] for r in layouts.select(F.explode(HEADER)).distinct().orderBy("col").collect() if r[0] not in (name, HEADER, POSITION)]
     schema = T.StructType([T.StructField(f, T.StringType()) for f in [*fields, "_layout", name]])
-    records = spark.read.schema(schema).options(**_COMMON, multiLine="true", recursiveFileLookup="false").csv(path)
+    # A file is read by one task from its first record to its last.
+    records = spark.read.schema(schema).options(**_COMMON, multiLine="true").csv(path).withColumn(POSITION, F.monotonically_increasing_id())
     values = F.array(*fields)
     return records.join(layouts, "_layout").select(
-        name, HEADER, *[F.get(values, (F.array_position(HEADER, column) - 1).cast("int")).alias(column) for column in names])
+        name, HEADER, POSITION, *[F.get(values, (F.array_position(HEADER, column) - 1).cast("int")).alias(column) for column in names])

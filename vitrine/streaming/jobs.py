@@ -32,6 +32,7 @@ from vitrine.operators import images as I
 from vitrine.operators import metrics as M
 from vitrine.operators import search as S
 from vitrine.operators.listings import clean_listings
+from vitrine.operators.visits import visits
 from vitrine.sources.tables import SCHEMAS
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -197,3 +198,33 @@ def current_embeddings(spark: SparkSession, table: str) -> DataFrame:
 def compact_embeddings(spark: SparkSession, table: str, out: str) -> None:
     """Rewrite the merged embedding table at ``table`` as one snapshot under ``out``."""
     current_embeddings(spark, table).write.mode("overwrite").parquet(_batch_path(out, 0))
+
+
+# ---------------------------------------------------------------- shoppers' visits
+
+
+def shopper_visits_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                          trigger: dict | None = None, files_per_trigger: int = 1) -> StreamingQuery:
+    """Store interactions as they land, each event once, and keep the visits of their users current.
+
+    ``<table>/events`` is the history. Each micro-batch works out the visits of
+    the users that it names from their whole history, so a late event may extend a visit or join two. ``current_visits`` reads the result.
+    """
+    events = read_landing(spark, landing, "interactions", files_per_trigger).dropDuplicates(["event_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(_batch_path(f"{table}/events", batch_id))
+        history = session.read.parquet(f"{table}/events").filter(F.col("batch") <= batch_id)
+        users = history.filter(F.col("batch") == batch_id).select("user_id").distinct()
+        changed = visits(history.join(users, "user_id", "left_semi"))
+        changed.write.mode("overwrite").parquet(_batch_path(f"{table}/visits", batch_id))
+
+    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger).start()
+
+
+def current_visits(spark: SparkSession, table: str) -> DataFrame:
+    """The visits kept by ``shopper_visits_stream``: each user's from the last micro-batch that named the user."""
+    written = spark.read.parquet(f"{table}/visits")
+    newest = written.groupBy("user_id").agg(F.max("batch").alias("batch"))
+    return written.join(newest, ["user_id", "batch"]).select("user_id", "started_at", "ended_at", "interactions", "listings")
