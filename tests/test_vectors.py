@@ -140,3 +140,10 @@ def test_approx_knn_on_tiny_corpus(spark):
     queries = spark.createDataFrame([(1, [0.0, 1.0])], "query_id int, embedding array<float>")
     got = [(r.rank, r.image_id, r.distance) for r in knn.approx_knn(queries, corpus, 5, "query_id").orderBy("rank").collect()]
     assert got == [(1, "a", 1.0), (2, "b", 18.0)]
+
+
+def test_vector_shape_flattens_model_outputs(spark):
+    nested = spark.createDataFrame([("a", [[[1.0, 2.0], [3.0, 4.0]], [[5.0, 6.0]]]), ("b", None), ("c", [])], "image_id string, embedding array<array<array<float>>>")
+    assert sorted(map(tuple, E.vector_shape(nested).collect())) == [("a", 6, [1.0, 2.0, 3.0, 4.0, 5.0]), ("b", None, None), ("c", 0, [])]
+    plain = nested.limit(0).selectExpr("image_id", "array(1.5) as embedding")
+    assert E.vector_shape(plain).columns == ["image_id", "length", "first_values"]

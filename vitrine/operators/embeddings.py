@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.functions.text import root_category
 from vitrine.operators.listings import latest_listings
@@ -69,6 +70,18 @@ def corpus_report(latest: DataFrame, width: int = CORPUS_WIDTH) -> DataFrame:
     )
 
 
+def vector_shape(vectors: DataFrame, key: str = "image_id", vec: str = "embedding", first: int = 5) -> DataFrame:
+    """``(key, length, first_values)``: how long each model output is and how it begins, for a quick look.
+
+    Outputs that come as arrays of arrays, such as batches of one, are flattened first. A null vector has a null length.
+    """
+    flat = F.col(vec)
+    while isinstance(vectors.select(flat.alias("v")).schema["v"].dataType.elementType, T.ArrayType):
+        flat = F.flatten(flat)
+    length = F.when(flat.isNotNull(), F.size(flat))
+    return vectors.select(key, length.alias("length"), F.slice(flat, 1, first).alias("first_values"))
+
+
 def vector_corpus(latest: DataFrame, width: int = CORPUS_WIDTH) -> DataFrame:
     """The searchable corpus: ``(image_id, embedding)`` for the 'ok' rows."""
     return latest.filter(vector_status("embedding", width) == "ok").select("image_id", "embedding")
