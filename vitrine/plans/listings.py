@@ -10,6 +10,7 @@ from vitrine.operators import history as HI
 from vitrine.operators import labels as L
 from vitrine.operators import listings as C
 from vitrine.operators import sampling as S
+from vitrine.operators.standards import standardise
 from vitrine.plans import _sql
 from vitrine.session import scratch_path
 from vitrine.sources import sinks
@@ -76,6 +77,11 @@ def ingest_listing_exports(spark: SparkSession, data_dir: str, out_dir: str | No
     return sinks.replace_table(rows, _out(spark, out_dir, "exported_listings"))
 
 
+def standardise_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean listings with categories and locations in their standard form, written as a table that replaces the previous one."""
+    return sinks.replace_table(standardise(cleaned(spark, data_dir)), _out(spark, out_dir, "standard_listings"))
+
+
 def update_listing_history(exports: DataFrame, table: str) -> DataFrame:
     """Add raw exports ``(file_name, exported_at, content)`` to the listing history at ``table`` and return it.
 
