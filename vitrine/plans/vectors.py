@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import embeddings as E
 from vitrine.operators import knn
-from vitrine.operators import search
+from vitrine.operators import saved_index, search
 from vitrine.plans import _sql
 from vitrine.plans.listings import cleaned
 from vitrine.session import scratch_path
@@ -239,3 +239,15 @@ def unresolved_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.unresolved_requests(
         read_table(spark, data_dir, "search_requests"), read_table(spark, data_dir, "product_images"),
         corpus(spark, data_dir))
+
+
+def index_embeddings(entries: DataFrame, index: str) -> None:
+    """Add a delivery of embedding-store entries to the saved similarity index at ``index``."""
+    saved_index.add_to_index(E.read_store(entries), index)
+
+
+def search_saved_index(requests: DataFrame, index: str) -> DataFrame:
+    """Five similar images for each request naming an indexed image, from the saved index at ``index``."""
+    named = search.distinct_requests(requests).select("request_id", F.col("query_image_id").alias("query_id"))
+    hits = saved_index.search_index(named, index, NEIGHBOURS)
+    return named.join(hits, "query_id").select("request_id", "rank", "neighbor_id", "distance")

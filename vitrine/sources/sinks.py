@@ -62,6 +62,12 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def read_saved(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where there is no table yet."""
+    fs, folder = _fs(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(folder) else spark.createDataFrame([], schema)
+
+
 def saved_rows(spark: SparkSession, path: str, schema: StructType | str, columns: list[str]) -> list:
     """The distinct values of ``columns`` in the small Parquet table at ``path``; none where there is no table yet."""
     fs, folder = _fs(spark, path)
