@@ -5,13 +5,11 @@ Every word, and every longer n-gram that the training documents have at least
 a state without an arc for the next word falls back to its shorter history, at
 a weight that keeps all probabilities summing to one.
 
-The failure weights are pushed into the states, so that each n-gram has one
-weight and a text's log probability is the sum over all n-grams in it, whatever
-path its words take. With b(h) the failure weight of the history h (0 where it
-has no arcs) and h' the history without its first word, the n-gram hw weighs
-b(hw) + log p(w|h) - b(h) - log p(w|h'). The model is thus one partitioned table that
-grows with the corpus, joined with the n-grams of the texts; no task and no
-driver holds all of it.
+The model is one partitioned table that grows with the corpus. Texts are dealt
+to blocks, and each block asks that table for the n-grams that its texts hold.
+These make a small automaton, which reads the block's texts one by one from
+left to right: it carries its state from word to word and adds up the log
+probabilities of the arcs and failures on its way. No task holds the whole model.
 
 N-grams are known by 64-bit hashes. Among a billion different ones, the chance
 that any two share a hash is about 3 %.
@@ -19,14 +17,16 @@ that any two share a hash is about 3 %.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from vitrine.llm.words import byte_words
 from vitrine.session import shared_root, ship_package
@@ -35,7 +35,10 @@ ORDER = 3
 LEAST = 2
 DISCOUNT = 0.75
 END = b""  # the token that closes each text; no word is empty
+BLOCK_TOKENS = 1 << 20  # tokens of the texts that share an automaton, on average
 _FLUSH = 2_000_000  # n-grams that a task gathers before it passes them on
+_STRETCH = 1 << 16  # tokens that a traversal unpacks at a time, so that long texts fit
+_NO_ARC = 1.0  # no log probability is above zero
 _MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -97,11 +100,11 @@ def _count(order: int):
 
 
 def train(docs: DataFrame, order: int = ORDER, least: int = LEAST) -> tuple[DataFrame, int, int]:
-    """The model of ``docs`` as a table ``(ngram, log_count, weight)``, the number of tokens and of different ones.
+    """The automaton of ``docs`` as a table ``(ngram, log_prob, failure)``, the number of tokens and of different ones.
 
-    ``log_count`` is log10(count + 1) for words and null for longer n-grams.
-    A text's log10 probability is the sum of both columns over its n-grams,
-    less log10(tokens + different ones + 1) for each token.
+    ``log_prob`` is the log10 probability of the arc that reads an n-gram's last
+    word after the others. ``failure`` is added when the n-gram is the state and
+    has no arc for the next word.
     """
     shared_root(docs.sparkSession)
     counted = (docs.select("text").mapInArrow(_count(order), "length int, ngram long, history long, shorter long, n long")
@@ -109,67 +112,122 @@ def train(docs: DataFrame, order: int = ORDER, least: int = LEAST) -> tuple[Data
                .filter((F.col("length") == 1) | (F.col("n") >= least)).checkpoint())
     words = counted.filter("length = 1")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    log_count = F.log10(F.col("n") + 1)
-    # "own" is the n-gram's weight without its failure weight as a history.
-    states = words.select("ngram", "n", log_count.alias("log_count"), (log_count - F.log10(F.lit(total + distinct + 1))).alias("log_prob"),
-                          F.lit(0.0).alias("own"))
+    states = words.select("ngram", "n", (F.log10(F.col("n") + 1) - F.log10(F.lit(total + distinct + 1))).alias("log_prob"))
+    # What the arcs leave over goes to the words that have none.
+    spare = lambda share: F.greatest(1 - share, F.lit(1e-12))
     model = None
     for length in range(2, order + 1):
         arcs = counted.filter(F.col("length") == length).join(
             states.select(F.col("ngram").alias("shorter"), F.col("log_prob").alias("shorter_log")), "shorter")
-        left = arcs.groupBy("history").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum(F.pow(F.lit(10.0), "shorter_log")).alias("lower"))
-        # What the arcs leave over goes to the words that have none.
-        spare = lambda share: F.greatest(1 - share, F.lit(1e-12))
-        states = (states.join(left.withColumnRenamed("history", "ngram"), "ngram", "left")
-                  .withColumn("backoff", F.log10(spare(F.col("taken") / F.col("n")) / spare(F.col("lower")))).drop("taken", "lower").checkpoint())
-        done = states.select("ngram", "log_count", (F.col("own") + F.coalesce("backoff", F.lit(0.0))).alias("weight"))
+        left = arcs.groupBy(F.col("history").alias("ngram")).agg(
+            F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum(F.pow(F.lit(10.0), "shorter_log")).alias("lower"))
+        failure = F.log10(spare(F.col("taken") / F.col("n")) / spare(F.col("lower")))
+        states = states.join(left, "ngram", "left").select(
+            "ngram", "n", "log_prob", F.coalesce(failure, F.lit(0.0)).alias("failure")).checkpoint()
+        done = states.select("ngram", "log_prob", "failure")
         model = done if model is None else model.unionByName(done)
-        histories = states.select(F.col("ngram").alias("history"), F.col("n").alias("history_n"), "backoff")
-        log_prob = F.log10((F.col("n") - DISCOUNT) / F.col("history_n"))
-        states = (arcs.join(histories, "history").select(
-            "ngram", "n", F.lit(None).cast("double").alias("log_count"), log_prob.alias("log_prob"),
-            (log_prob - F.col("backoff") - F.col("shorter_log")).alias("own")))
-    last = states.select("ngram", "log_count", F.col("own").alias("weight"))
+        histories = states.select(F.col("ngram").alias("history"), F.col("n").alias("history_n"))
+        states = arcs.join(histories, "history").select("ngram", "n", F.log10((F.col("n") - DISCOUNT) / F.col("history_n")).alias("log_prob"))
+    last = states.select("ngram", "log_prob", F.lit(0.0).alias("failure"))
     return last if model is None else model.unionByName(last), total, distinct
 
 
-def _list_ngrams(order: int, id_type: pa.DataType):
-    """The different n-grams of each text with their counts; the end token's row also has the text's id and length."""
+def _requests(order: int):
+    """The different n-grams that the texts of each block hold; a task may repeat what another one lists."""
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _WordIds()
-        end = np.uint64(ids[END])
+        ids, found, size = _WordIds(), defaultdict(list), 0
 
         def out():
-            sizes = [len(k) for k in keys]
-            ends = np.cumsum([0] + sizes[:-1]) + at
-            where = np.full(sum(sizes), -1)
-            where[ends] = np.arange(len(keys))
-            where = pa.array(where, mask=where < 0)
-            return pa.record_batch([
-                pa.array(np.repeat(rows, sizes)), pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(counts)),
-                pa.array(doc_ids, id_type).take(where), pa.array(lengths, pa.int64()).take(where)],
-                names=["row", "ngram", "n", "doc_id", "n_tokens"])
+            for block, arrays in found.items():
+                ngrams = np.unique(np.concatenate(arrays)).view(np.int64)
+                yield pa.record_batch({"block": np.full(len(ngrams), block, dtype=np.int64), "ngram": ngrams})
+            found.clear()
         for batch in batches:
-            rows, keys, counts, at, doc_ids, lengths, size = [], [], [], [], [], [], 0
-            for doc_id, text, row in zip(*batch.columns):
-                by_length = _ngrams(text.as_py(), ids, order)
-                found, n = np.unique(np.concatenate(by_length), return_counts=True)
-                rows.append(row.as_py())
-                keys.append(found)
-                counts.append(n)
-                at.append(np.searchsorted(found, end))
-                doc_ids.append(doc_id.as_py())
-                lengths.append(len(by_length[0]))
-                size += len(found)
+            for block, text in zip(*batch.columns):
+                ngrams = np.unique(np.concatenate(_ngrams(text.as_py(), ids, order)))
+                found[block.as_py()].append(ngrams)
+                size += len(ngrams)
                 if size > _FLUSH:
-                    yield out()
-                    rows, keys, counts, at, doc_ids, lengths, size = [], [], [], [], [], [], 0
-            if size:
-                yield out()
+                    yield from out()
+                    size = 0
+        yield from out()
+    return kernel
+
+
+class _Automaton:
+    """The states and arcs that the texts of one block can reach."""
+
+    def __init__(self, parts: list[pa.RecordBatch], unknown: float):
+        column = lambda name, dtype: np.concatenate([np.zeros(0, dtype), *(p.column(name).to_numpy() for p in parts)])
+        self.ngrams = column("ngram", np.int64)  # in order
+        # The last entry stands for all n-grams that the model lacks.
+        self.log_prob = np.append(column("log_prob", np.float64), _NO_ARC)
+        self.failure = np.append(column("failure", np.float64), 0.0)
+        self.unknown = unknown
+
+    def _find(self, ngrams: np.ndarray) -> np.ndarray:
+        ngrams = ngrams.view(np.int64)
+        at = np.searchsorted(self.ngrams, ngrams)
+        known = at < len(self.ngrams)
+        known[known] = self.ngrams[at[known]] == ngrams[known]
+        return np.where(known, at, len(self.ngrams))
+
+    def read(self, by_length: list[np.ndarray]) -> tuple[int, int, float, float]:
+        """Number of tokens and of known ones, and the log probability by words alone and by the traversal."""
+        n, order = len(by_length[0]), len(by_length)
+        # Row k: the n-gram of k + 1 words that ends at each token.
+        ends = np.full((order, n), len(self.ngrams))
+        for k, ngrams in enumerate(by_length):
+            ends[k, k:] = self._find(ngrams)
+        alone = self.log_prob[ends[0]]
+        known = alone != _NO_ARC
+        total, held = 0.0, 0  # the state is the history of the last ``held`` words
+        for start in range(0, n, _STRETCH):
+            stretch = ends[:, start:start + _STRETCH]
+            before = ends[:, max(start - 1, 0):start + stretch.shape[1] - 1]
+            arcs, failures = self.log_prob[stretch].tolist(), self.failure[before].tolist()
+            shift = 0 if start else 1  # the first token has none before it
+            for at in range(stretch.shape[1]):
+                while held and arcs[held][at] == _NO_ARC:
+                    held -= 1
+                    total += failures[held][at - shift]
+                step = arcs[held][at]
+                if step == _NO_ARC:
+                    total += self.unknown
+                else:
+                    total += step
+                    held = min(held + 1, order - 1)
+        return n, int(known.sum()), float(np.where(known, alone, self.unknown).sum()), total
+
+
+def _traverse(order: int, unknown: float):
+    """Scores texts; each block's n-grams come first and in order, then its texts, whose ``ngram`` is null."""
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, current, parts, automaton = _WordIds(), None, [], None
+        for batch in batches:
+            blocks, is_text = batch.column("block").to_numpy(), batch.column("ngram").is_null().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(is_text.astype(np.int8)) != 0)) + 1
+            rows, scores = [], []
+            for start, end in pairwise([0, *cuts.tolist(), len(blocks)]):
+                if start == end:
+                    continue
+                if blocks[start] != current:
+                    current, parts, automaton = blocks[start], [], None
+                if not is_text[start]:
+                    parts.append(batch.slice(start, end - start).select(["ngram", "log_prob", "failure"]))
+                    continue
+                if automaton is None:
+                    automaton, parts = _Automaton(parts, unknown), []
+                rows.extend(range(start, end))
+                scores.extend(automaton.read(_ngrams(t.as_py(), ids, order)) for t in batch.column("text").slice(start, end - start))
+            if rows:
+                n_tokens, n_known, base, score = zip(*scores)
+                yield pa.record_batch([batch.column("doc_id").take(pa.array(rows)), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()),
+                                       pa.array(base), pa.array(score)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return kernel
 
 
-def score_documents(docs: DataFrame, order: int = ORDER, least: int = LEAST) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER, least: int = LEAST, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """One row per row of ``docs`` with its log10 probabilities under the unigram and the backoff model.
 
     Columns: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
@@ -182,14 +240,13 @@ def score_documents(docs: DataFrame, order: int = ORDER, least: int = LEAST) ->
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     model, total, distinct = train(docs.filter(~held_out(F.col("doc_id"))), order, least)
-    id_type = docs.schema["doc_id"].dataType
-    listed = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        _list_ngrams(order, to_arrow_type(id_type)), f"row long, ngram long, n long, doc_id {id_type.simpleString()}, n_tokens long")
-    zero = F.lit(0.0)
-    sums = listed.join(model, "ngram", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-        F.sum(F.when(F.col("log_count").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * F.coalesce("log_count", zero)).alias("logs"), F.sum(F.col("n") * F.coalesce("weight", zero)).alias("weights"))
-    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(total + distinct + 1))
-    return sums.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
-                       F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("weights")).alias("score"))
+    # A text's block follows from its content, so a task that runs again finds the same one.
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(total // block_tokens + 1)))
+    arcs = dealt.select("block", "text").mapInArrow(_requests(order), "block long, ngram long").join(model, "ngram")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    scored = (arcs.unionByName(dealt, allowMissingColumns=True).repartition("block")
+              .sortWithinPartitions("block", F.col("ngram").asc_nulls_last())
+              .mapInArrow(_traverse(order, -math.log10(total + distinct + 1)),
+                          f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
