@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import struct
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.helpers import data_dir, assert_matches_sql
@@ -14,6 +17,7 @@ from vitrine.operators import codecs
 from vitrine.operators import images as I
 from vitrine.operators import kernels as K
 from vitrine.plans import images as P
+from vitrine.sources import sinks
 
 SQL_JOBS = [
     (P.scan_image_folder, P.SCAN_IMAGE_FOLDER_SQL),
@@ -366,3 +370,18 @@ def test_resample_weights_sum_to_one(method, sizes):
     assert np.allclose(w.sum(axis=1), 1.0)
     window = K.resample_matrix(sizes[0], sizes[1], method, first=sizes[1] // 2, count=1)
     assert np.allclose(window, w[sizes[1] // 2:sizes[1] // 2 + 1])
+
+
+def test_large_photo_tables_are_cut_into_more_tasks(spark):
+    files = spark.range(0, 5 * I.PHOTOS_PER_TASK * 4, 1, 4).select(F.col("id").cast("string").alias("path"))
+    spread = I.spread_photos(files)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20 * I.PHOTOS_PER_TASK and max(sizes) < 1.2 * I.PHOTOS_PER_TASK
+
+
+def test_photo_tables_have_small_row_groups(spark, workdir):
+    photos = spark.range(0, 1000, 1, 1).select("id", F.lit(b"pixels").alias("data"))
+    assert sinks.replace_table(photos, f"{workdir}/photos").count() == 1000
+    [file] = glob.glob(f"{workdir}/photos/*.parquet")
+    groups = pq.ParquetFile(file).metadata
+    assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= sinks.PHOTO_ROWS
