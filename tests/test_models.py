@@ -159,3 +159,17 @@ def test_gradient_descent_solver_learns(spark, workdir):
     metrics = P.train_category_classifier(spark, d, out_dir=workdir, config=config).orderBy("epoch").collect()
     assert [m.epoch for m in metrics] == [1, 2, 3]
     assert metrics[-1].train_loss <= metrics[0].train_loss
+
+
+def test_photos_are_embedded_one_model_batch_at_a_time():
+    taken = []
+
+    def photos():
+        for i in range(20):
+            taken.append(i)
+            yield i, b"no photo" if i == 1 else codecs.encode_png(np.full((4, 4, 3), 10 * i, dtype=np.uint8))
+    found = MD.embed_photos(photos(), MD.ColourGridModel(width=3), batch_size=4)
+    keys, vectors = next(found)
+    assert keys == [0, 2, 3, 4] and [v.shape for v in vectors] == [(3,)] * 4
+    assert taken == [0, 1, 2, 3, 4]
+    assert [k for keys, _ in found for k in keys] == list(range(5, 20))
