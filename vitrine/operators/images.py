@@ -32,7 +32,7 @@ IMAGE_EXTENSIONS = ("png", "jpg", "jpeg", "bmp", "gif")
 CLEAN_SIZE = 256
 CROP_SIZE = 224
 MAX_ROTATION = 10.0
-OUTPUT_BYTES = 64 << 20  # of pixels or tensors in one Arrow batch that leaves a photo pass
+OUTPUT_BYTES = 16 << 20  # of pixels or tensors in one Arrow batch that leaves a photo pass
 PHOTOS_PER_TASK = 2000
 
 RASTER_FIELDS = [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
