@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.operators import saved_index as S
 from vitrine.sources.sinks import read_current
@@ -69,3 +70,13 @@ def test_a_search_reads_only_its_cells(spark, workdir):
 def test_nothing_to_add(spark, workdir):
     S.add_to_index(spark.createDataFrame([], ENTRIES), workdir)
     assert S.search_index(spark.createDataFrame([("a",)], "query_id string"), workdir).count() == 0
+
+
+def test_one_addition_that_makes_very_many_cells(spark, workdir):
+    # 1,100 made-up vectors fill the first cell so far that it is split into more than 32.
+    values = F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: F.sin(F.col("id") * i).cast("float"))
+    entries = spark.range(1100).select(F.concat(F.lit("i"), "id").alias("image_id"), F.lit("s").alias("shard"), F.col("id").alias("pos"), values.alias("embedding"))
+    S.add_to_index(entries, workdir)
+    assert read_current(spark, f"{workdir}/centres").count() > 1
+    [hit] = S.search_index(spark.createDataFrame([("i7",)], "query_id string"), workdir, 1).collect()
+    assert (hit.neighbor_id, hit.distance) == ("i7", 0.0)

@@ -99,7 +99,7 @@ def _split_large_cells(spark: SparkSession, root: str) -> None:
         if large.isEmpty():
             return
         members = _live(_in_cells(spark, root, large)).checkpoint()
-        share = F.pmod(F.xxhash64("image_id"), F.lit(1 << 20)) * F.col("live") < F.col("parts") * SAMPLE * (1 << 20)
+        share = F.pmod(F.xxhash64("image_id"), F.lit(1 << 20)) * F.col("live") < F.col("parts").cast("long") * (SAMPLE << 20)
         parts = (members.join(large, "cell").filter(share).select("cell", "parts", "embedding")
                  .groupBy("cell").applyInPandas(_fit_parts, "parent long, part int, centre array<double>").checkpoint())
         if parts.isEmpty():
