@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import data_dir, assert_matches_sql
@@ -147,3 +150,33 @@ def test_vector_shape_flattens_model_outputs(spark):
     assert sorted(map(tuple, E.vector_shape(nested).collect())) == [("a", 6, [1.0, 2.0, 3.0, 4.0, 5.0]), ("b", None, None), ("c", 0, [])]
     plain = nested.limit(0).selectExpr("image_id", "array(1.5) as embedding")
     assert E.vector_shape(plain).columns == ["image_id", "length", "first_values"]
+
+
+def test_searching_a_block_takes_little_more_memory_than_its_vectors():
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((40_000, 200)).astype(np.float32)
+    column = pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, 200, dtype=np.int32), vectors.reshape(-1))
+    corpus = pa.table({"image_id": pa.array([f"{i:05d}" for i in range(len(vectors))]), "_cvec": column})
+    queries = pa.table({"query_id": pa.array(range(300)), "_qvec": column.slice(0, 300)})
+    tracemalloc.start()
+    try:
+        found = knn._knn_kernel(3, "query_id", ["image_id"])(queries, corpus)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * vectors.nbytes
+    exact = ((vectors[7].astype(np.float64) - vectors) ** 2).sum(axis=1)
+    nearest = found.slice(21, 3)
+    assert nearest["image_id"].to_pylist() == [f"{i:05d}" for i in np.argsort(exact)[:3]]
+    assert np.allclose(nearest["distance"].to_numpy(), np.sort(exact)[:3])
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-18, 1e18])
+def test_near_ties_far_from_the_origin_are_ranked_in_doubles(scale):
+    rng = np.random.default_rng(5)
+    corpus = ((100 + 1e-4 * rng.standard_normal((9_000, 20))) * scale).astype(np.float32)
+    found = knn.top_k_block(corpus[:4], corpus, 5, [np.arange(len(corpus))])
+    for i, near, distances in found:
+        exact = ((corpus.astype(np.float64) - corpus[i]) ** 2).sum(axis=1)
+        assert near.tolist() == np.lexsort((np.arange(len(corpus)), exact))[:5].tolist()
+        assert np.allclose(distances, np.sort(exact)[:5], rtol=1e-12, atol=0)
