@@ -385,3 +385,11 @@ def test_photo_tables_have_small_row_groups(spark, workdir):
     [file] = glob.glob(f"{workdir}/photos/*.parquet")
     groups = pq.ParquetFile(file).metadata
     assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= sinks.PHOTO_ROWS
+
+
+def test_rows_already_grouped_by_their_key_are_spread_too(spark):
+    rows = spark.createDataFrame([(i, b"made-up bytes") for i in range(400)], "request_id long, image binary")
+    uploads = rows.dropDuplicates(["request_id"])
+    spread = I.spread_photos(uploads, "request_id").mapInArrow(lambda batches: batches, "request_id long, image binary")
+    tasks = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 400 and len(tasks) >= 4
