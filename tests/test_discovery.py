@@ -49,3 +49,10 @@ def test_visits_join_across_midnight_and_end_after_the_pause(spark):
     events = spark.createDataFrame(rows, "event_id long, happened_at string, user_id long, listing_id string")
     found = visits(events.withColumn("happened_at", F.to_timestamp("happened_at"))).orderBy("started_at").collect()
     assert [(r.interactions, r.listings) for r in found] == [(2, 1), (2, 1)]
+
+
+def test_pairs_of_small_tables_are_made_in_many_tasks(spark):
+    has = spark.range(0, 4000, 1, 2).select((F.col("id") % 40).alias("user"), F.col("id").alias("item"))
+    pairs = recommend.pairs_by_user(has)
+    assert pairs.count() == 40 * 100 * 99
+    assert pairs.select(F.spark_partition_id()).distinct().count() >= 4
