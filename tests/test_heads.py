@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.helpers import assert_matches_sql
@@ -58,3 +60,11 @@ def test_large_heads_use_blocked_scoring(spark):
 def test_latest_checkpoints(spark):
     heads = _heads(spark, [("r", 1, 0, "a", [1.0], 0.0), ("r", 3, 0, "a", [1.0], 0.0), ("s", 2, 0, "a", [1.0], 0.0)])
     assert sorted((r.run_id, r.epoch) for r in H.latest_checkpoints(heads).collect()) == [("r", 3), ("s", 2)]
+
+
+def test_large_batches_are_scored_a_few_vectors_at_a_time():
+    n = 2 * H.SCORED_ROWS + 1
+    batch = pd.DataFrame({"image_id": [str(i) for i in range(n)], "embedding": [np.array([i, -1.0], dtype=np.float32) for i in range(n)]})
+    scored = list(H.score_batches([batch, batch[:0]], np.array([[2.0, 5.0]]), np.array([1.0]), [("run", 1, np.array([0]))]))
+    assert [len(part) for part in scored] == [H.SCORED_ROWS, H.SCORED_ROWS, 1]
+    assert [z[0] for part in scored for z in part["logits"]] == [2.0 * i + 1 for i in range(n)]

@@ -11,6 +11,7 @@ vectors meet in bounded blocks through a cogroup.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from vitrine.session import default_parallelism, ship_package
 
 DEFAULT_BROADCAST_LIMIT = 256 << 20  # bytes of float64 weights sent to every executor
+SCORED_ROWS = 512  # vectors that a task scores at a time
 
 LOGITS_SCHEMA = T.StructType([
     T.StructField("image_id", T.StringType()),
@@ -71,6 +73,14 @@ def _score(vectors: np.ndarray, weights: np.ndarray, bias: np.ndarray,
     return pd.DataFrame({"image_id": ids, "run_id": runs, "epoch": epochs, "logits": logits})
 
 
+def score_batches(batches: Iterable[pd.DataFrame], weights: np.ndarray, bias: np.ndarray, layouts) -> Iterator[pd.DataFrame]:
+    """Logits of batches of ``(image_id, embedding)``, ``SCORED_ROWS`` vectors at a time however large the batches are."""
+    for pdf in batches:
+        for start in range(0, len(pdf), SCORED_ROWS):
+            part = pdf.iloc[start:start + SCORED_ROWS]
+            yield _score(_stack(part["embedding"]), weights, bias, layouts, part["image_id"].tolist())
+
+
 def _stack(values) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values])
 
@@ -122,13 +132,7 @@ def logits_with(corpus: DataFrame, packed) -> DataFrame:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(packed)
 
-    def score_batches(batches):
-        weights, bias, layouts = shared.value
-        for pdf in batches:
-            if not pdf.empty:
-                yield _score(_stack(pdf["embedding"]), weights, bias, layouts, pdf["image_id"].tolist())
-
-    return corpus.select("image_id", "embedding").mapInPandas(score_batches, LOGITS_SCHEMA)
+    return corpus.select("image_id", "embedding").mapInPandas(lambda batches: score_batches(batches, *shared.value), LOGITS_SCHEMA)
 
 
 def predicted_label(logits: str = "logits") -> F.Column:
