@@ -1,5 +1,7 @@
 """Photos from phones: JPEG, PNG and GIF bytes, damaged files, odd names."""
 
+import glob
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from vitrine.operators import kernels as K
 from vitrine.operators.camera import damage, letterbox_photos
 from vitrine.operators.codecs import encode_png
 from vitrine.plans import images as P
+from vitrine.session import local_path, shared_root
 from vitrine.sources.tables import read_table
 
 
@@ -66,3 +69,10 @@ def test_camera_photos_are_all_accounted_for(spark, scale, workdir):
 
 def test_no_photos(spark):
     assert letterbox_photos(read_table(spark, data_dir("sf0.01"), "camera_photos").limit(0)).count() == 0
+
+
+def test_nothing_is_staged_without_photo_files(spark):
+    staged = lambda: glob.glob(f"{local_path(shared_root(spark))}/vitrine-photo-files-*")
+    before = staged()
+    files = spark.createDataFrame([("/a/notes.txt", b"text")], "path string, content binary")
+    assert letterbox_photos(files).count() == 0 and staged() == before

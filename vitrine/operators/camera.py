@@ -82,14 +82,14 @@ def letterbox_photos(files: DataFrame, size: int = CLEAN_SIZE) -> DataFrame:
     @F.arrow_udf("string")
     def judge(contents: pa.Array) -> pa.Array:
         return pa.array([damage(c.as_py()) or WHOLE for c in contents], pa.string())
+    if scan_image_files(files).select("path").isEmpty():
+        return spark.createDataFrame([], "path string, image_id string, file_name string, width int, height int, data binary, reason string")
     staged = scratch_path(spark, "photo-files")
     # Of a file that cannot be decoded, only the name and the reason are kept.
     (spread_photos(scan_image_files(files).select("path", "file_name", "content")).withColumn("reason", judge("content"))
      .select("reason", F.regexp_extract("path", "(?s)^.*/", 0).alias("folder"), "file_name",
              F.when(F.col("reason") == WHOLE, F.col("content").cast("string")).otherwise("-").alias("value"))
-     .write.partitionBy("reason", "folder", "file_name").text(staged))
-    if spark.read.format("binaryFile").load(staged).select("path").isEmpty():
-        return spark.createDataFrame([], "path string, image_id string, file_name string, width int, height int, data binary, reason string")
+     .write.option("maxRecordsPerFile", 1).partitionBy("reason", "folder", "file_name").text(staged))  # repeated rows share a folder
     schema = "image struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>, reason string, folder string, file_name string"
     decoded = spark.read.format("image").schema(schema).option("dropInvalid", False).load(staged)
     squares = decoded.select(F.concat(F.coalesce("folder", F.lit("")), "file_name").alias("path"), "reason", "image.height", "image.width",
