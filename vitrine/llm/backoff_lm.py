@@ -1,14 +1,21 @@
-"""Language-model scores from a weighted backoff automaton kept in tables.
+"""Language-model scores from a weighted backoff automaton.
 
 Every word, and every longer n-gram that the training documents have at least
 ``LEAST`` times, is a state. An arc reads a word at its discounted probability;
 a state without an arc for the next word falls back to its shorter history, at
 a weight that keeps all probabilities summing to one.
 
-The model is one partitioned table that grows with the corpus. Texts are dealt
-to blocks, and each block asks that table for the n-grams that its texts hold.
-These make a small automaton, which reads the block's texts one by one from
-left to right: it carries its state from word to word and adds up the log
+Texts are dealt to blocks, and n-grams to parts by their hashes. In each of three
+rounds, all blocks send the parts what they know of their n-grams, and each part
+adds this up over the corpus and answers every block in the order of its question:
+
+1. which n-grams are seen often enough, by short hashes, so that the many others
+   are not sent whole;
+2. how often each of these, and each word, is seen in all training documents;
+3. the weight of each state's failure, from the arcs that leave it.
+
+A block then has a small automaton of its n-grams, which reads its texts one by one
+from left to right: it carries its state from word to word and adds up the log
 probabilities of the arcs and failures on its way. No task holds the whole model.
 
 N-grams are known by 64-bit hashes. Among a billion different ones, the chance
@@ -18,50 +25,67 @@ that any two share a hash is about 3 %.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable
 from hashlib import blake2b
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import byte_words
-from vitrine.session import shared_root, ship_package
+from vitrine.session import scratch_path, ship_package, write_releasing
 
 ORDER = 3
 LEAST = 2
 DISCOUNT = 0.75
-END = b""  # the token that closes each text; no word is empty
+END = np.uint64(0)  # the token that closes each text
 BLOCK_TOKENS = 1 << 20  # tokens of the texts that share an automaton, on average
-_FLUSH = 2_000_000  # n-grams that a task gathers before it passes them on
+TOKEN_BYTES = 6  # of a text for each of its tokens, roughly; only the number of blocks depends on it
+LONG_WORD = 64  # bytes from which a word is hashed by itself
 _STRETCH = 1 << 16  # tokens that a traversal unpacks at a time, so that long texts fit
 _NO_ARC = 1.0  # no log probability is above zero
 _MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
-
-
-class _WordIds(dict):
-    """Hashes of words, each computed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > _FLUSH:
-            self.clear()
-        self[word] = found = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return found
-
-
-def _ngrams(text: str | None, ids: _WordIds, order: int) -> list[np.ndarray]:
-    """Hashes of the n-grams of ``text``, by length from 1 to ``order`` and by position."""
-    tokens = byte_words(text) + [END]
-    words = np.fromiter(map(ids.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
-    found = [words]
-    for length in range(2, order + 1):
-        mixed = found[-1][:-1] * _MIX[0] + words[length - 1:]
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= _MIX[1]
-        found.append(mixed ^ mixed >> np.uint64(32))
+_NONE = np.zeros(0, dtype=np.uint64)
+_QUESTION = "block long, part int, ngrams binary, known binary"
+_ANSWER = "block long, round int, part int, answer binary, tokens long, words long"
+
+
+def _mix(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
+    mixed = hashes * _MIX[0] + more
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= _MIX[1]
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def hash_words(words: pa.StringArray) -> np.ndarray:
+    """64-bit hashes of words, taken in eight bytes at a time."""
+    ends = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset:words.offset + len(words) + 1]
+    data = np.zeros(ends[-1] - ends[0] + 8, dtype=np.uint8)
+    if len(data) > 8:
+        data[:-8] = np.frombuffer(words.buffers()[2], dtype=np.uint8)[ends[0]:ends[-1]]
+    eight = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))  # the eight bytes from each byte on
+    starts, sizes = ends[:-1] - ends[0], np.diff(ends)
+    keep = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)  # of the last bytes of a word
+    hashes = _mix(sizes.astype(np.uint64), eight[starts] & keep[np.minimum(sizes, 8)])
+    for done in range(8, LONG_WORD, 8):
+        rest = np.flatnonzero(sizes > done)
+        hashes[rest] = _mix(hashes[rest], eight[starts[rest] + done] & keep[np.minimum(sizes[rest] - done, 8)])
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        hashes[i] = int.from_bytes(blake2b(data[starts[i]:starts[i] + sizes[i]], digest_size=8).digest(), "little")
+    return hashes
+
+
+def _find(ngrams: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """The place of each n-gram in ``states``, which are in order; their number for those that are not there."""
+    order = np.argsort(ngrams)  # neighbours are found much faster one after the other
+    ordered = ngrams[order]
+    at = np.searchsorted(states, ordered)
+    at[np.append(states, END)[at] != ordered] = len(states)
+    found = np.empty_like(at)
+    found[order] = at
     return found
 
 
@@ -70,161 +94,177 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
-def _count(order: int):
-    """Counts n-grams; each comes with the hashes of its history and of itself without its first word."""
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, found, size = _WordIds(), [[] for _ in range(order)], 0
-
-        def out():
-            for length, arrays in enumerate(found, 1):
-                ngrams = np.concatenate(arrays, axis=1)
-                keys, first, n = np.unique(ngrams[0], return_index=True, return_counts=True)
-                history, shorter = ngrams[1:, first].view(np.int64)
-                yield pa.record_batch({"length": np.full(len(keys), length, dtype=np.int32), "ngram": keys.view(np.int64),
-                                       "history": history, "shorter": shorter, "n": n})
-                arrays.clear()
-        for batch in batches:
-            for text in batch.column(0):
-                by_length = _ngrams(text.as_py(), ids, order)
-                found[0].append(np.stack([by_length[0], np.zeros_like(by_length[0]), np.zeros_like(by_length[0])]))
-                for length in range(1, order):
-                    below = by_length[length - 1]
-                    found[length].append(np.stack([by_length[length], below[:-1], below[1:]]))
-                size += sum(map(len, by_length))
-                if size > _FLUSH:
-                    yield from out()
-                    size = 0
-        if size:
-            yield from out()
-    return kernel
-
-
-def train(docs: DataFrame, order: int = ORDER, least: int = LEAST) -> tuple[DataFrame, int, int]:
-    """The automaton of ``docs`` as a table ``(ngram, log_prob, failure)``, the number of tokens and of different ones.
-
-    ``log_prob`` is the log10 probability of the arc that reads an n-gram's last
-    word after the others. ``failure`` is added when the n-gram is the state and
-    has no arc for the next word.
-    """
-    shared_root(docs.sparkSession)
-    counted = (docs.select("text").mapInArrow(_count(order), "length int, ngram long, history long, shorter long, n long")
-               .groupBy("length", "ngram").agg(F.max("history").alias("history"), F.max("shorter").alias("shorter"), F.sum("n").alias("n"))
-               .filter((F.col("length") == 1) | (F.col("n") >= least)).checkpoint())
-    words = counted.filter("length = 1")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    states = words.select("ngram", "n", (F.log10(F.col("n") + 1) - F.log10(F.lit(total + distinct + 1))).alias("log_prob"))
+def _planes(values: np.ndarray) -> bytes:
+    """First the first byte of each value, then the second of each and so on: small numbers leave long runs of zeros."""
+    return np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def _values(planes: bytes, dtype: type) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T).view(dtype).ravel()
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return zlib.compress(_planes(values), 1)
+
+
+def _unpack(packed: list[bytes], dtype: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype), *(_values(zlib.decompress(part), dtype) for part in packed)])
+
+
+class _Block:
+    """The n-grams of a block's texts, and what the rounds so far have answered about them."""
+
+    def __init__(self, texts: pa.Table, answers: pa.Table, order: int):
+        self.block, self.order, self.longer = texts["block"][0].as_py(), order, range(2, order + 1)
+        # The same words as ``byte_words`` finds.
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts["text"], "").combine_chunks()))
+        words, text_of = split.flatten(), pc.list_parent_indices(split).to_numpy()
+        real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+        sizes = np.bincount(text_of[real], minlength=len(texts)) + 1
+        self.stops = np.cumsum(sizes)
+        tokens = np.full(self.stops[-1], END, dtype=np.uint64)
+        inner = np.ones(len(tokens), dtype=bool)
+        inner[self.stops - 1] = False
+        tokens[inner] = hash_words(words)[real]
+        self.trained = np.repeat(~texts["held_out"].to_numpy(), sizes)
+        # Entry i of each length is the n-gram that begins at token i; ``within`` tells those that lie in one text.
+        self.ngrams, self.within = [tokens], [np.ones(len(tokens), dtype=bool)]
+        for length in range(2, order + 1):
+            self.ngrams.append(_mix(self.ngrams[-1][:-1], tokens[length - 1:]))
+            self.within.append(self.within[-1][:-1] & inner[length - 2:len(tokens) - 1])
+        rounds, parts, packed = (answers[name].to_pylist() for name in ("round", "part", "answer"))
+        self.answers = {r: [packed[i] for i in sorted(range(len(parts)), key=parts.__getitem__) if rounds[i] == r] for r in set(rounds)}
+
+    def distinct(self, *lengths: int) -> np.ndarray:
+        """The different n-grams of these lengths, in order."""
+        found = np.sort(np.concatenate([_NONE, *(self.ngrams[k - 1][self.within[k - 1]] for k in lengths)]))
+        return found[np.diff(found, prepend=~found[:1]) != 0]
+
+    def counts(self, ngrams: np.ndarray, *lengths: int) -> np.ndarray:
+        """How often the block's training texts have each of ``ngrams``, which are all those of these lengths, in order."""
+        trained = (self.ngrams[k - 1][self.within[k - 1] & self.trained[:len(self.within[k - 1])]] for k in lengths)
+        seen, n = np.unique(np.concatenate([_NONE, *trained]), return_counts=True)
+        counts = np.zeros(len(ngrams), dtype=np.int64)
+        counts[np.searchsorted(ngrams, seen)] = n
+        return counts
+
+    def candidates(self, counted: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+        """Words, and longer n-grams that the first round has kept, in order; whether they are words; their counts here."""
+        words, longer = self.distinct(1), self.distinct(*self.longer)
+        kept = _unpack(self.answers.get(1, []), np.bool_)
+        ngrams = np.concatenate([words, longer[kept]])
+        order = np.argsort(ngrams)
+        n = np.concatenate([self.counts(words, 1), self.counts(longer, *self.longer)[kept]])[order] if counted else None
+        return ngrams[order], order < len(words), n
+
+    def build(self, least: int, total: int, distinct: int) -> None:
+        """The states and arcs that the block's texts can reach."""
+        ngrams, is_word, _ = self.candidates()
+        answer = _unpack(self.answers.get(2, []), np.int64)
+        known = answer >> 1 >= np.where(is_word, 1, least)
+        self.states, self.n, self.owned = ngrams[known], answer[known] >> 1, (answer[known] & 1).astype(bool)
+        # Which state each n-gram is; the last entry stands for all that the model lacks.
+        none = len(self.states)
+        self.at = []
+        for ngrams, within in zip(self.ngrams, self.within):
+            # An n-gram is seen no more often than its parts.
+            possible = within if not self.at else within & (self.at[-1][:-1] < none) & (self.at[-1][1:] < none)
+            self.at.append(np.full(len(ngrams), none))
+            self.at[-1][possible] = _find(ngrams[possible], self.states)
+        self.log_prob = np.full(none + 1, _NO_ARC)
+        self.length = np.zeros(none + 1, dtype=np.int8)
+        self.history, self.shorter = np.full((2, none + 1), none)
+        for length, at in enumerate(self.at, 1):
+            self.length[at] = length
+            if length > 1:
+                self.history[at], self.shorter[at] = self.at[length - 2][:-1], self.at[length - 2][1:]
+        self.length[none] = 0
+        words, arcs = np.flatnonzero(self.length == 1), np.flatnonzero(self.length > 1)
+        self.log_prob[words] = np.log10(self.n[words] + 1) - math.log10(total + distinct + 1)
+        self.log_prob[arcs] = np.log10((self.n[arcs] - DISCOUNT) / self.n[self.history[arcs]])
+        self.inner = np.flatnonzero((self.length > 0) & (self.length < self.order))  # states that arcs may leave
+
+    def questions(self, parts: int, ngrams: np.ndarray, known: np.ndarray, short: bool = False) -> pa.Table:
+        """``ngrams``, which are in order, and a row of ``known`` for each, dealt to the parts."""
+        edges = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
+        cuts = [0, *np.searchsorted(ngrams, edges).tolist(), len(ngrams)]
+        # The 32 bits that tell most about a part's n-grams are those after the ones that its n-grams share.
+        sent = (ngrams >> np.uint64(max(33 - parts.bit_length(), 0))).astype(np.uint32) if short else ngrams
+        # Steps between neighbours are smaller than the hashes, and Spark compresses them better.
+        rows = [(part, _planes(np.diff(sent[a:b], prepend=sent.dtype.type(0))), _pack(known[a:b])) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        part, sent, known = zip(*rows) if rows else ((), (), ())
+        return pa.table({"block": pa.array([self.block] * len(rows), pa.int64()), "part": pa.array(part, pa.int32()),
+                         "ngrams": pa.array(sent, pa.binary()), "known": pa.array(known, pa.binary())})
+
+
+def _answers(number: int, asked: pa.Table, dtype: type, known: type, add_up: Callable) -> pa.Table:
+    """Answers a part's questions; ``add_up`` turns all n-grams and what is known of them into answers, tokens and words."""
+    sent = asked["ngrams"].to_pylist()
+    ngrams = np.concatenate([np.cumsum(_values(steps, dtype), dtype=dtype) for steps in sent])
+    found, tokens, words = add_up(ngrams, _unpack(asked["known"].to_pylist(), known))
+    cuts = np.cumsum([len(s) // np.dtype(dtype).itemsize for s in sent])
+    rest = [0] * (len(sent) - 1)
+    return pa.table({"block": asked["block"], "round": pa.array([number] * len(sent), pa.int32()), "part": asked["part"],
+                     "answer": pa.array([_pack(part) for part in np.split(found, cuts[:-1])], pa.binary()),
+                     "tokens": pa.array([tokens, *rest], pa.int64()), "words": pa.array([words, *rest], pa.int64())})
+
+
+def _often(least: int):
+    def add_up(ngrams: np.ndarray, known: np.ndarray):
+        _, which = np.unique(ngrams, return_inverse=True)
+        return (np.bincount(which, known) >= least)[which], 0, 0
+    return add_up
+
+
+def _totals(ngrams: np.ndarray, known: np.ndarray):
+    """Twice the count of each n-gram, and one more for the first block that has it."""
+    _, first, which = np.unique(ngrams, return_index=True, return_inverse=True)
+    n = np.bincount(which, known >> 1).astype(np.int64)
+    found = n[which] << 1
+    found[first] += 1
+    words = n[(known[first] & 1).astype(bool)]
+    return found, int(words.sum()), int((words > 0).sum())
+
+
+def _failures(ngrams: np.ndarray, known: np.ndarray):
+    _, which = np.unique(ngrams, return_inverse=True)
+    taken, lower = (np.bincount(which, column) for column in known.reshape(-1, 2).T)
     # What the arcs leave over goes to the words that have none.
-    spare = lambda share: F.greatest(1 - share, F.lit(1e-12))
-    model = None
-    for length in range(2, order + 1):
-        arcs = counted.filter(F.col("length") == length).join(
-            states.select(F.col("ngram").alias("shorter"), F.col("log_prob").alias("shorter_log")), "shorter")
-        left = arcs.groupBy(F.col("history").alias("ngram")).agg(
-            F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum(F.pow(F.lit(10.0), "shorter_log")).alias("lower"))
-        failure = F.log10(spare(F.col("taken") / F.col("n")) / spare(F.col("lower")))
-        states = states.join(left, "ngram", "left").select(
-            "ngram", "n", "log_prob", F.coalesce(failure, F.lit(0.0)).alias("failure")).checkpoint()
-        done = states.select("ngram", "log_prob", "failure")
-        model = done if model is None else model.unionByName(done)
-        histories = states.select(F.col("ngram").alias("history"), F.col("n").alias("history_n"))
-        states = arcs.join(histories, "history").select("ngram", "n", F.log10((F.col("n") - DISCOUNT) / F.col("history_n")).alias("log_prob"))
-    last = states.select("ngram", "log_prob", F.lit(0.0).alias("failure"))
-    return last if model is None else model.unionByName(last), total, distinct
-
-
-def _requests(order: int):
-    """The different n-grams that the texts of each block hold; a task may repeat what another one lists."""
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, found, size = _WordIds(), defaultdict(list), 0
-
-        def out():
-            for block, arrays in found.items():
-                ngrams = np.unique(np.concatenate(arrays)).view(np.int64)
-                yield pa.record_batch({"block": np.full(len(ngrams), block, dtype=np.int64), "ngram": ngrams})
-            found.clear()
-        for batch in batches:
-            for block, text in zip(*batch.columns):
-                ngrams = np.unique(np.concatenate(_ngrams(text.as_py(), ids, order)))
-                found[block.as_py()].append(ngrams)
-                size += len(ngrams)
-                if size > _FLUSH:
-                    yield from out()
-                    size = 0
-        yield from out()
-    return kernel
-
-
-class _Automaton:
-    """The states and arcs that the texts of one block can reach."""
-
-    def __init__(self, parts: list[pa.RecordBatch], unknown: float):
-        column = lambda name, dtype: np.concatenate([np.zeros(0, dtype), *(p.column(name).to_numpy() for p in parts)])
-        self.ngrams = column("ngram", np.int64)  # in order
-        # The last entry stands for all n-grams that the model lacks.
-        self.log_prob = np.append(column("log_prob", np.float64), _NO_ARC)
-        self.failure = np.append(column("failure", np.float64), 0.0)
-        self.unknown = unknown
-
-    def _find(self, ngrams: np.ndarray) -> np.ndarray:
-        ngrams = ngrams.view(np.int64)
-        at = np.searchsorted(self.ngrams, ngrams)
-        known = at < len(self.ngrams)
-        known[known] = self.ngrams[at[known]] == ngrams[known]
-        return np.where(known, at, len(self.ngrams))
-
-    def read(self, by_length: list[np.ndarray]) -> tuple[int, int, float, float]:
-        """Number of tokens and of known ones, and the log probability by words alone and by the traversal."""
-        n, order = len(by_length[0]), len(by_length)
-        # Row k: the n-gram of k + 1 words that ends at each token.
-        ends = np.full((order, n), len(self.ngrams))
-        for k, ngrams in enumerate(by_length):
-            ends[k, k:] = self._find(ngrams)
-        alone = self.log_prob[ends[0]]
-        known = alone != _NO_ARC
+    weight = np.log10(np.maximum(1 - taken, 1e-12) / np.maximum(1 - lower, 1e-12))
+    return np.where(taken > 0, weight, 0.0)[which], 0, 0
+
+
+def _traverse(block: _Block, unknown: float) -> list[tuple[int, int, float, float]]:
+    """For each text the number of tokens and of known ones, and the log probability by words alone and by the traversal."""
+    none, order = len(block.states), block.order
+    failure = np.zeros(none + 1)
+    failure[block.inner] = _unpack(block.answers.get(3, []), np.float64)
+    # Row k: the n-gram of k + 1 words that ends at each token.
+    ends = np.full((order, len(block.at[0])), none)
+    for k, at in enumerate(block.at):
+        ends[k, k:] = at
+    alone = block.log_prob[ends[0]]
+    known = alone != _NO_ARC
+    alone[~known] = unknown
+    # A state has an arc for the next word if the two together are no longer than this.
+    reach = (ends < none).sum(axis=0)
+    step = np.where(known, block.log_prob[ends[np.maximum(reach, 1) - 1, np.arange(len(reach))]], unknown)
+    scores = []
+    for begin, stop in zip([0, *block.stops[:-1].tolist()], block.stops.tolist()):
         total, held = 0.0, 0  # the state is the history of the last ``held`` words
-        for start in range(0, n, _STRETCH):
-            stretch = ends[:, start:start + _STRETCH]
-            before = ends[:, max(start - 1, 0):start + stretch.shape[1] - 1]
-            arcs, failures = self.log_prob[stretch].tolist(), self.failure[before].tolist()
-            shift = 0 if start else 1  # the first token has none before it
-            for at in range(stretch.shape[1]):
-                while held and arcs[held][at] == _NO_ARC:
+        for start in range(begin, stop, _STRETCH):
+            end = min(start + _STRETCH, stop)
+            # The first token of a text has none before it, and no state to fall back from.
+            failures = failure[ends[:order - 1, max(start - 1, 0):end - 1]].tolist()
+            for at, longest, log_prob in zip(range(0 if start else -1, end - start), reach[start:end].tolist(), step[start:end].tolist()):
+                while held and held >= longest:
                     held -= 1
-                    total += failures[held][at - shift]
-                step = arcs[held][at]
-                if step == _NO_ARC:
-                    total += self.unknown
-                else:
-                    total += step
-                    held = min(held + 1, order - 1)
-        return n, int(known.sum()), float(np.where(known, alone, self.unknown).sum()), total
-
-
-def _traverse(order: int, unknown: float):
-    """Scores texts; each block's n-grams come first and in order, then its texts, whose ``ngram`` is null."""
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, current, parts, automaton = _WordIds(), None, [], None
-        for batch in batches:
-            blocks, is_text = batch.column("block").to_numpy(), batch.column("ngram").is_null().to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(is_text.astype(np.int8)) != 0)) + 1
-            rows, scores = [], []
-            for start, end in pairwise([0, *cuts.tolist(), len(blocks)]):
-                if start == end:
-                    continue
-                if blocks[start] != current:
-                    current, parts, automaton = blocks[start], [], None
-                if not is_text[start]:
-                    parts.append(batch.slice(start, end - start).select(["ngram", "log_prob", "failure"]))
-                    continue
-                if automaton is None:
-                    automaton, parts = _Automaton(parts, unknown), []
-                rows.extend(range(start, end))
-                scores.extend(automaton.read(_ngrams(t.as_py(), ids, order)) for t in batch.column("text").slice(start, end - start))
-            if rows:
-                n_tokens, n_known, base, score = zip(*scores)
-                yield pa.record_batch([batch.column("doc_id").take(pa.array(rows)), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()),
-                                       pa.array(base), pa.array(score)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-    return kernel
+                    total += failures[held][at]
+                total += log_prob
+                held = longest if longest < order else order - 1
+        scores.append((stop - begin, int(known[begin:stop].sum()), float(alone[begin:stop].sum()), total))
+    return scores
 
 
 def score_documents(docs: DataFrame, order: int = ORDER, least: int = LEAST, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -237,16 +277,57 @@ def score_documents(docs: DataFrame, order: int = ORDER, least: int = LEAST, blo
     on; repeated rows count and are scored each for itself. Without any
     training document all counts are zero. Other columns are not read.
     """
-    ship_package(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    model, total, distinct = train(docs.filter(~held_out(F.col("doc_id"))), order, least)
+    spark = docs.sparkSession
+    ship_package(spark)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // (block_tokens * TOKEN_BYTES) + 1
     # A text's block follows from its content, so a task that runs again finds the same one.
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(total // block_tokens + 1)))
-    arcs = dealt.select("block", "text").mapInArrow(_requests(order), "block long, ngram long").join(model, "ngram")
+    texts = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"),
+                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
+    folder = scratch_path(spark, "language-model")
+
+    def with_answers(answers: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(kernel, schema)
+
+    def ask(number: int, answers: DataFrame, question: Callable, dtype: type, known: type, add_up: Callable) -> DataFrame:
+        asked = with_answers(answers, lambda t, a: question(_Block(t, a, order)), _QUESTION)
+        path = f"{folder}/round={number}"
+        write_releasing(asked.groupBy("part").applyInArrow(lambda part: _answers(number, part, dtype, known, add_up), _ANSWER), path)
+        return answers.unionByName(spark.read.schema(_ANSWER).parquet(path))
+
+    small = np.min_scalar_type(least)
+
+    def often(block: _Block) -> pa.Table:
+        ngrams = block.distinct(*block.longer)
+        return block.questions(blocks, ngrams, np.minimum(block.counts(ngrams, *block.longer), least).astype(small), short=True)
+
+    def totals(block: _Block) -> pa.Table:
+        ngrams, is_word, n = block.candidates(counted=True)
+        return block.questions(blocks, ngrams, n << 1 | is_word)
+
+    answers = ask(1, spark.createDataFrame([], _ANSWER), often, np.uint32, small, _often(least))
+    answers = ask(2, answers, totals, np.uint64, np.int64, _totals)
+    total, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+
+    def failures(block: _Block) -> pa.Table:
+        block.build(least, total, distinct)
+        # One block speaks for each arc.
+        arcs = np.flatnonzero((block.length[:-1] > 1) & block.owned)
+        history, states = block.history[arcs], len(block.states)
+        taken = np.bincount(history, (block.n[arcs] - DISCOUNT) / block.n[history], states)
+        lower = np.bincount(history, 10 ** block.log_prob[block.shorter[arcs]], states)
+        return block.questions(blocks, block.states[block.inner], np.stack([taken, lower], axis=1)[block.inner])
+
+    answers = ask(3, answers, failures, np.uint64, np.float64, _failures)
+
+    def score(found: pa.Table, answered: pa.Table) -> pa.Table:
+        block = _Block(found, answered, order)
+        block.build(least, total, distinct)
+        n_tokens, n_known, base, scores = zip(*_traverse(block, -math.log10(total + distinct + 1)))
+        return pa.table({"doc_id": found["doc_id"], "held_out": found["held_out"], "n_tokens": pa.array(n_tokens, pa.int64()),
+                         "n_known": pa.array(n_known, pa.int64()), "train_tokens": pa.array([total] * len(found), pa.int64()),
+                         "base_score": pa.array(base), "score": pa.array(scores)})
+
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = (arcs.unionByName(dealt, allowMissingColumns=True).repartition("block")
-              .sortWithinPartitions("block", F.col("ngram").asc_nulls_last())
-              .mapInArrow(_traverse(order, -math.log10(total + distinct + 1)),
-                          f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"))
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
-                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    return with_answers(answers, score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                        "base_score double, score double")
