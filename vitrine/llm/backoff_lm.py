@@ -47,6 +47,7 @@ LONG_WORD = 64  # bytes from which a word is hashed by itself
 _STRETCH = 1 << 16  # tokens that a traversal unpacks at a time, so that long texts fit
 _NO_ARC = 1.0  # no log probability is above zero
 _MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
+_UNITS = 2.0 ** 48  # sums of probabilities travel as whole numbers of this size, which take fewer bytes
 _NONE = np.zeros(0, dtype=np.uint64)
 _QUESTION = "block long, part int, ngrams binary, known binary"
 _ANSWER = "block long, round int, part int, answer binary, tokens long, words long"
@@ -108,8 +109,10 @@ def _pack(values: np.ndarray) -> bytes:
     return zlib.compress(_planes(values), 1)
 
 
-def _unpack(packed: list[bytes], dtype: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, dtype), *(_values(zlib.decompress(part), dtype) for part in packed)])
+def _unpack(packed: list[bytes], dtype: type, rows: int = 1) -> np.ndarray:
+    """What ``_pack`` took: one array, or several ``rows`` of a matrix."""
+    found = np.concatenate([np.zeros((rows, 0), dtype), *(_values(zlib.decompress(part), dtype).reshape(rows, -1) for part in packed)], axis=1)
+    return found if rows > 1 else found[0]
 
 
 class _Block:
@@ -183,26 +186,27 @@ class _Block:
         words, arcs = np.flatnonzero(self.length == 1), np.flatnonzero(self.length > 1)
         self.log_prob[words] = np.log10(self.n[words] + 1) - math.log10(total + distinct + 1)
         self.log_prob[arcs] = np.log10((self.n[arcs] - DISCOUNT) / self.n[self.history[arcs]])
-        self.inner = np.flatnonzero((self.length > 0) & (self.length < self.order))  # states that arcs may leave
+        # States that arcs may leave: none is seen less often than its arcs.
+        self.inner = np.flatnonzero((self.length[:-1] > 0) & (self.length[:-1] < self.order) & (self.n >= least))
 
     def questions(self, parts: int, ngrams: np.ndarray, known: np.ndarray, short: bool = False) -> pa.Table:
-        """``ngrams``, which are in order, and a row of ``known`` for each, dealt to the parts."""
+        """``ngrams``, which are in order, and what is ``known`` of each, dealt to the parts."""
         edges = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
         cuts = [0, *np.searchsorted(ngrams, edges).tolist(), len(ngrams)]
         # The 32 bits that tell most about a part's n-grams are those after the ones that its n-grams share.
         sent = (ngrams >> np.uint64(max(33 - parts.bit_length(), 0))).astype(np.uint32) if short else ngrams
         # Steps between neighbours are smaller than the hashes, and Spark compresses them better.
-        rows = [(part, _planes(np.diff(sent[a:b], prepend=sent.dtype.type(0))), _pack(known[a:b])) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        rows = [(part, _planes(np.diff(sent[a:b], prepend=sent.dtype.type(0))), _pack(known[..., a:b])) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         part, sent, known = zip(*rows) if rows else ((), (), ())
         return pa.table({"block": pa.array([self.block] * len(rows), pa.int64()), "part": pa.array(part, pa.int32()),
                          "ngrams": pa.array(sent, pa.binary()), "known": pa.array(known, pa.binary())})
 
 
-def _answers(number: int, asked: pa.Table, dtype: type, known: type, add_up: Callable) -> pa.Table:
+def _answers(number: int, asked: pa.Table, dtype: type, known: type, rows: int, add_up: Callable) -> pa.Table:
     """Answers a part's questions; ``add_up`` turns all n-grams and what is known of them into answers, tokens and words."""
     sent = asked["ngrams"].to_pylist()
     ngrams = np.concatenate([np.cumsum(_values(steps, dtype), dtype=dtype) for steps in sent])
-    found, tokens, words = add_up(ngrams, _unpack(asked["known"].to_pylist(), known))
+    found, tokens, words = add_up(ngrams, _unpack(asked["known"].to_pylist(), known, rows))
     cuts = np.cumsum([len(s) // np.dtype(dtype).itemsize for s in sent])
     rest = [0] * (len(sent) - 1)
     return pa.table({"block": asked["block"], "round": pa.array([number] * len(sent), pa.int32()), "part": asked["part"],
@@ -229,10 +233,11 @@ def _totals(ngrams: np.ndarray, known: np.ndarray):
 
 def _failures(ngrams: np.ndarray, known: np.ndarray):
     _, which = np.unique(ngrams, return_inverse=True)
-    taken, lower = (np.bincount(which, column) for column in known.reshape(-1, 2).T)
+    n, seen, arcs, lower = (np.bincount(which, row) for row in known)
+    taken, lower = (seen - DISCOUNT * arcs) / np.maximum(n, 1), lower / _UNITS
     # What the arcs leave over goes to the words that have none.
     weight = np.log10(np.maximum(1 - taken, 1e-12) / np.maximum(1 - lower, 1e-12))
-    return np.where(taken > 0, weight, 0.0)[which], 0, 0
+    return np.where(arcs > 0, weight, 0.0)[which], 0, 0
 
 
 def _traverse(block: _Block, unknown: float) -> list[tuple[int, int, float, float]]:
@@ -289,10 +294,10 @@ def score_documents(docs: DataFrame, order: int = ORDER, least: int = LEAST, blo
     def with_answers(answers: DataFrame, kernel: Callable, schema: str) -> DataFrame:
         return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(kernel, schema)
 
-    def ask(number: int, answers: DataFrame, question: Callable, dtype: type, known: type, add_up: Callable) -> DataFrame:
+    def ask(number: int, answers: DataFrame, question: Callable, dtype: type, known: type, add_up: Callable, rows: int = 1) -> DataFrame:
         asked = with_answers(answers, lambda t, a: question(_Block(t, a, order)), _QUESTION)
         path = f"{folder}/round={number}"
-        write_releasing(asked.groupBy("part").applyInArrow(lambda part: _answers(number, part, dtype, known, add_up), _ANSWER), path)
+        write_releasing(asked.groupBy("part").applyInArrow(lambda part: _answers(number, part, dtype, known, rows, add_up), _ANSWER), path)
         return answers.unionByName(spark.read.schema(_ANSWER).parquet(path))
 
     small = np.min_scalar_type(least)
@@ -314,11 +319,12 @@ def score_documents(docs: DataFrame, order: int = ORDER, least: int = LEAST, blo
         # One block speaks for each arc.
         arcs = np.flatnonzero((block.length[:-1] > 1) & block.owned)
         history, states = block.history[arcs], len(block.states)
-        taken = np.bincount(history, (block.n[arcs] - DISCOUNT) / block.n[history], states)
         lower = np.bincount(history, 10 ** block.log_prob[block.shorter[arcs]], states)
-        return block.questions(blocks, block.states[block.inner], np.stack([taken, lower], axis=1)[block.inner])
+        known = np.stack([block.n * block.owned, np.bincount(history, block.n[arcs], states), np.bincount(history, minlength=states),
+                          np.rint(lower * _UNITS)]).astype(np.int64)
+        return block.questions(blocks, block.states[block.inner], known[:, block.inner])
 
-    answers = ask(3, answers, failures, np.uint64, np.float64, _failures)
+    answers = ask(3, answers, failures, np.uint64, np.int64, _failures, rows=4)
 
     def score(found: pa.Table, answered: pa.Table) -> pa.Table:
         block = _Block(found, answered, order)
