@@ -144,21 +144,24 @@ class _Block:
         found = np.sort(np.concatenate([_NONE, *(self.ngrams[k - 1][self.within[k - 1]] for k in lengths)]))
         return found[np.diff(found, prepend=~found[:1]) != 0]
 
-    def counts(self, ngrams: np.ndarray, *lengths: int) -> np.ndarray:
-        """How often the block's training texts have each of ``ngrams``, which are all those of these lengths, in order."""
-        trained = (self.ngrams[k - 1][self.within[k - 1] & self.trained[:len(self.within[k - 1])]] for k in lengths)
-        seen, n = np.unique(np.concatenate([_NONE, *trained]), return_counts=True)
-        counts = np.zeros(len(ngrams), dtype=np.int64)
-        counts[np.searchsorted(ngrams, seen)] = n
-        return counts
+    def counted(self, *lengths: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same, and how often the block's training texts have each of them."""
+        ngrams, n = np.unique(np.concatenate([_NONE, *(self.ngrams[k - 1][self.within[k - 1]] for k in lengths)]), return_counts=True)
+        kept_out = (self.ngrams[k - 1][self.within[k - 1] & ~self.trained[:len(self.within[k - 1])]] for k in lengths)
+        other, n_other = np.unique(np.concatenate([_NONE, *kept_out]), return_counts=True)
+        n[np.searchsorted(ngrams, other)] -= n_other
+        return ngrams, n
 
     def candidates(self, counted: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
         """Words, and longer n-grams that the first round has kept, in order; whether they are words; their counts here."""
-        words, longer = self.distinct(1), self.distinct(*self.longer)
+        if counted:
+            (words, n_words), (longer, n_longer) = self.counted(1), self.counted(*self.longer)
+        else:
+            words, longer = self.distinct(1), self.distinct(*self.longer)
         kept = _unpack(self.answers.get(1, []), np.bool_)
         ngrams = np.concatenate([words, longer[kept]])
         order = np.argsort(ngrams)
-        n = np.concatenate([self.counts(words, 1), self.counts(longer, *self.longer)[kept]])[order] if counted else None
+        n = np.concatenate([n_words, n_longer[kept]])[order] if counted else None
         return ngrams[order], order < len(words), n
 
     def build(self, least: int, total: int, distinct: int) -> None:
@@ -186,8 +189,15 @@ class _Block:
         words, arcs = np.flatnonzero(self.length == 1), np.flatnonzero(self.length > 1)
         self.log_prob[words] = np.log10(self.n[words] + 1) - math.log10(total + distinct + 1)
         self.log_prob[arcs] = np.log10((self.n[arcs] - DISCOUNT) / self.n[self.history[arcs]])
-        # States that arcs may leave: none is seen less often than its arcs.
-        self.inner = np.flatnonzero((self.length[:-1] > 0) & (self.length[:-1] < self.order) & (self.n >= least))
+        # One block speaks for each state and arc; a text fails in a state that has no arc for its next word.
+        self.fails = np.zeros(none + 1, dtype=bool)
+        for at, longer, within in zip(self.at, self.at[1:], self.within[1:]):
+            self.fails[at[:-1][within & (longer == none)]] = True
+        self.own_arcs = np.flatnonzero((self.length[:-1] > 1) & self.owned)
+        asked = self.fails[:-1] | self.owned
+        asked[self.history[self.own_arcs]] = True
+        # No state is seen less often than its arcs.
+        self.inner = np.flatnonzero(asked & (self.length[:-1] < self.order) & (self.n >= least))
 
     def questions(self, parts: int, ngrams: np.ndarray, known: np.ndarray, short: bool = False) -> pa.Table:
         """``ngrams``, which are in order, and what is ``known`` of each, dealt to the parts."""
@@ -223,7 +233,9 @@ def _often(least: int):
 
 def _totals(ngrams: np.ndarray, known: np.ndarray):
     """Twice the count of each n-gram, and one more for the first block that has it."""
-    _, first, which = np.unique(ngrams, return_index=True, return_inverse=True)
+    different, which = np.unique(ngrams, return_inverse=True)
+    first = np.zeros(len(different), dtype=np.int64)
+    first[which[::-1]] = np.arange(len(ngrams))[::-1]
     n = np.bincount(which, known >> 1).astype(np.int64)
     found = n[which] << 1
     found[first] += 1
@@ -233,11 +245,11 @@ def _totals(ngrams: np.ndarray, known: np.ndarray):
 
 def _failures(ngrams: np.ndarray, known: np.ndarray):
     _, which = np.unique(ngrams, return_inverse=True)
-    n, seen, arcs, lower = (np.bincount(which, row) for row in known)
+    n, seen, arcs, lower = (np.bincount(which, row) for row in (known[0] >> 1, *known[1:]))
     taken, lower = (seen - DISCOUNT * arcs) / np.maximum(n, 1), lower / _UNITS
     # What the arcs leave over goes to the words that have none.
     weight = np.log10(np.maximum(1 - taken, 1e-12) / np.maximum(1 - lower, 1e-12))
-    return np.where(arcs > 0, weight, 0.0)[which], 0, 0
+    return np.where(known[0] & 1, np.where(arcs > 0, weight, 0.0)[which], 0.0), 0, 0
 
 
 def _traverse(block: _Block, unknown: float) -> list[tuple[int, int, float, float]]:
@@ -303,8 +315,8 @@ def score_documents(docs: DataFrame, order: int = ORDER, least: int = LEAST, blo
     small = np.min_scalar_type(least)
 
     def often(block: _Block) -> pa.Table:
-        ngrams = block.distinct(*block.longer)
-        return block.questions(blocks, ngrams, np.minimum(block.counts(ngrams, *block.longer), least).astype(small), short=True)
+        ngrams, n = block.counted(*block.longer)
+        return block.questions(blocks, ngrams, np.minimum(n, least).astype(small), short=True)
 
     def totals(block: _Block) -> pa.Table:
         ngrams, is_word, n = block.candidates(counted=True)
@@ -316,11 +328,10 @@ def score_documents(docs: DataFrame, order: int = ORDER, least: int = LEAST, blo
 
     def failures(block: _Block) -> pa.Table:
         block.build(least, total, distinct)
-        # One block speaks for each arc.
-        arcs = np.flatnonzero((block.length[:-1] > 1) & block.owned)
-        history, states = block.history[arcs], len(block.states)
+        arcs, states = block.own_arcs, len(block.states)
+        history = block.history[arcs]
         lower = np.bincount(history, 10 ** block.log_prob[block.shorter[arcs]], states)
-        known = np.stack([block.n * block.owned, np.bincount(history, block.n[arcs], states), np.bincount(history, minlength=states),
+        known = np.stack([block.n * block.owned << 1 | block.fails[:-1], np.bincount(history, block.n[arcs], states), np.bincount(history, minlength=states),
                           np.rint(lower * _UNITS)]).astype(np.int64)
         return block.questions(blocks, block.states[block.inner], known[:, block.inner])
 
