@@ -284,6 +284,19 @@ def test_preprocess_tensor_bytes_match_kernels(spark):
         assert len(r.tensor) == 3 * 224 * 224 and r.shape == [3, 224, 224]
 
 
+def test_preprocessed_tensors_take_less_than_their_pixels(spark):
+    slope = np.add.outer(np.arange(120), 2 * np.arange(90)).astype(np.uint8)
+    photo = np.stack([slope, slope[::-1], slope // 2], axis=2)
+    files = spark.createDataFrame([("/p/slope.png", bytearray(codecs.encode_png(photo)))], "path string, content binary")
+    for preset, side in (("train", 256), ("inference", 256), ("query", 224)):
+        row = I.preprocess_images(files, preset).first()
+        assert len(row.tensor) < 3 * side * side
+        assert I.tensor_of(row.asDict()).shape == (3, side, side)
+        if preset != "train":
+            want = K.to_tensor(I.preset_raster(photo, preset, {}))
+            assert np.array_equal(I.tensor_of(row.asDict()), want)
+
+
 def test_cleaned_photo_files_decode_to_cleaned_images(spark):
     d = data_dir("sf0.001")
     cleaned = {r.path: np.frombuffer(r.data, dtype=np.uint8).reshape(256, 256, 3)

@@ -381,6 +381,7 @@ def preset_raster(img: np.ndarray, preset: str, rec: dict) -> np.ndarray:
 PRESETS = ("train", "inference", "query")
 
 
+TENSOR_CODEC = "zstd"  # lossless
 TENSOR_BYTES_FIELDS = [T.StructField("shape", T.ArrayType(T.IntegerType())),
                        T.StructField("tensor", T.BinaryType())]
 
@@ -395,14 +396,15 @@ def _preset(preset, as_bytes):
         tensor = K.to_tensor(preset_raster(img, preset, rec))
         if as_bytes:
             return {"preset": preset, "shape": [int(s) for s in tensor.shape],
-                    "tensor": tensor.astype("<f4").tobytes()}
+                    "tensor": pa.compress(tensor.astype("<f4").tobytes(), TENSOR_CODEC, asbytes=True)}
         return {"preset": preset, **_tensor(tensor)}
     return run
 
 
 def tensor_of(rec: dict) -> np.ndarray:
-    """The float32 array of a ``preprocess_images`` row (tensor bytes and shape)."""
-    return np.frombuffer(rec["tensor"], dtype="<f4").reshape(rec["shape"])
+    """The float32 array of a ``preprocess_images`` row (packed tensor bytes and shape)."""
+    values = pa.decompress(rec["tensor"], 4 * math.prod(rec["shape"]), TENSOR_CODEC)
+    return np.frombuffer(values, dtype="<f4").reshape(rec["shape"])
 
 
 def preprocess_images(files: DataFrame, preset: str = "inference", seed: int = 42,
@@ -410,9 +412,10 @@ def preprocess_images(files: DataFrame, preset: str = "inference", seed: int = 4
     """Qualifying photos as model-ready tensors ``(path, image_id, preset, shape, tensor)``.
 
     By default ``tensor`` holds the float32 values as little-endian bytes in
-    channel, row, column order (see ``tensor_of``): a quarter of the size of
-    an array of floats once collected into Python. ``as_bytes=False`` returns
-    ``array<float>``.
+    channel, row, column order, packed as one Zstandard frame; ``tensor_of``
+    unpacks exactly the same values. Unpacked, a tensor takes four times the
+    bytes of its pixels, which Parquet's default compression hardly lessens.
+    ``as_bytes=False`` returns ``array<float>``.
     """
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; choose one of {PRESETS}")

@@ -131,7 +131,8 @@ def preprocess_images_all_presets(spark: SparkSession, data_dir: str) -> DataFra
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return out.select("path", "image_id", "preset", "shape", (F.length("tensor") / 4).cast("int").alias("values"))
+    values = F.aggregate("shape", F.lit(1), lambda total, side: total * side)
+    return out.select("path", "image_id", "preset", "shape", values.alias("values"))
 
 
 DUPLICATE_PHOTO_FILES_SQL = f"""
