@@ -79,6 +79,19 @@ def test_search_stream_answers_each_request_once(spark, workdir):
     _same(got, want)
 
 
+def test_waiting_requests_are_answered_by_one_search(spark, workdir):
+    corpus_path, landing, out = f"{workdir}/corpus", f"{workdir}/in", f"{workdir}/out"
+    spark.createDataFrame([(f"i{i}", [float(i), 0.0]) for i in range(8)], "image_id string, embedding array<float>").write.parquet(corpus_path)
+    corpus = spark.read.parquet(corpus_path)
+    requests = read_table(spark, data_dir("sf0.001"), "search_requests").limit(0)
+    for i in range(4):  # the last file repeats the first request
+        row = spark.range(1).select(F.lit(i % 3).cast("long").alias("request_id"), F.lit(f"i{i % 3}").alias("query_image_id"))
+        requests.unionByName(row, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(landing)
+    J.search_requests_stream(spark, landing, corpus, out, f"{workdir}/ckpt").awaitTermination()
+    assert [name for name in os.listdir(out) if name.startswith("batch=")] == ["batch=0"]
+    _same(J.read_batches(spark, out), S.similar_images_for_requests(spark.read.parquet(landing), corpus))
+
+
 def test_epoch_metrics_stream(spark, workdir):
     events = read_table(spark, data_dir("sf0.01"), "train_events").withColumn("_arrival", F.monotonically_increasing_id())
     landing, out, ckpt = f"{workdir}/in", f"{workdir}/out", f"{workdir}/ckpt"

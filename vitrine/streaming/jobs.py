@@ -38,11 +38,16 @@ from vitrine.sources.tables import SCHEMAS
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def read_landing(spark: SparkSession, landing: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """New Parquet files of catalogue table ``table`` landing in ``landing``, oldest first."""
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+def read_landing(spark: SparkSession, landing: str, table: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """New Parquet files of catalogue table ``table`` landing in ``landing``, oldest first.
+
+    With ``files_per_trigger`` None a micro-batch takes all that have landed. Jobs whose
+    micro-batches each pass over a whole table do so, or they would pass over it once per file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
 def _start(writer, checkpoint: str, trigger: dict | None):
@@ -70,7 +75,7 @@ def clean_listings_stream(spark: SparkSession, landing: str, out: str, checkpoin
 
 def label_new_images_stream(spark: SparkSession, landing: str, labelled_listings: DataFrame, out: str,
                             checkpoint: str, trigger: dict | None = None,
-                            files_per_trigger: int = 1) -> StreamingQuery:
+                            files_per_trigger: int | None = None) -> StreamingQuery:
     """Label photo rows as they land by joining them to clean, labelled listings.
 
     ``labelled_listings`` is a fixed table ``(id, labels)``, one row per clean
@@ -124,7 +129,7 @@ def _decode_or_reason(img, rec, error):
 
 def search_requests_stream(spark: SparkSession, landing: str, corpus: DataFrame, out: str, checkpoint: str,
                            k: int = 5, trigger: dict | None = None,
-                           files_per_trigger: int = 1) -> StreamingQuery:
+                           files_per_trigger: int | None = None) -> StreamingQuery:
     """Answer search requests as they land, each request_id once.
 
     A retry that arrives in a later micro-batch is dropped by the streaming
@@ -204,7 +209,7 @@ def compact_embeddings(spark: SparkSession, table: str, out: str) -> None:
 
 
 def shopper_visits_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                          trigger: dict | None = None, files_per_trigger: int = 1) -> StreamingQuery:
+                          trigger: dict | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
     """Store interactions as they land, each event once, and keep the visits of their users current.
 
     ``<table>/events`` is the history. Each micro-batch works out the visits of
